@@ -21,11 +21,10 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from critica.functions.text import DIGITS_PATTERN, code_points, is_blank, star_rating
+from critica.functions.text import DIGITS_PATTERN, is_blank, star_rating
 from critica.operators.latest import current_reviews
 from critica.sources import tables
 
@@ -77,36 +76,42 @@ def rating_sentiment_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def helpfulness_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Predict the share of voters who find a review helpful from its text and rating.
+RATING_WORDS = {"one": 1, "two": 2, "three": 3, "four": 4, "five": 5}
+
+
+def rating_level(c: str):
+    """A lenient star level 0..5 from rating text (' 5', '5.0', 'five'); 0 when unreadable."""
+    text = F.lower(F.btrim(F.col(c)))
+    number = text.try_cast("double")
+    for word, value in RATING_WORDS.items():
+        number = F.when(text == word, F.lit(float(value))).otherwise(number)
+    level = F.round(F.coalesce(number, F.lit(0.0)))
+    return F.when((level >= 1) & (level <= 5), level).otherwise(F.lit(0.0))
 
-    A linear model over text features, the star rating and the text length;
-    predictions are clipped to [0, 1].  Votes are only the training target.
+
+def helpfulness_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predict the share of voters who find a review helpful from its rating.
+
+    Quality is judged by absolute error, whose best constant is a median, so
+    the model learns the median helpful share of each star level (read
+    leniently from the rating text: ' 5', '5.0' and 'five' all count as 5).  The
+    learned table has at most six rows and is broadcast to the scoring side;
+    a level unseen in training falls back to the overall median.  A linear
+    model over hashed text features did not beat the constant predictor on
+    this measure, so the text is not used.  Votes are only the target.
     """
-    cur = current_reviews(
-        tables.product_reviews(spark, sf_dir), ["rating", "summary", "review_text", "helpful_votes", "total_votes"]
-    )
+    cur = current_reviews(tables.product_reviews(spark, sf_dir), ["rating", "helpful_votes", "total_votes"])
     h, t = F.col("helpful_votes"), F.col("total_votes")
     voted = cur.where(h.rlike(DIGITS_PATTERN) & t.rlike(DIGITS_PATTERN))
-    voted = voted.withColumns({"h": h.cast("double"), "t": t.cast("double")}).where((F.col("t") >= 1) & (F.col("h") <= F.col("t")))
-    stars = F.coalesce(star_rating("rating"), F.lit(0)).cast("double")
-    data = voted.select(
-        "review_id",
-        (F.col("h") / F.col("t")).alias("label"),
-        F.concat_ws(" ", F.coalesce("summary", F.lit("")), F.coalesce("review_text", F.lit(""))).alias("text"),
-        *[(stars == s).cast("double").alias(f"star_{s}") for s in range(0, 6)],
-        F.log1p(code_points("review_text").cast("double")).alias("log_length"),
+    voted = voted.withColumns({"h": h.cast("double"), "t": t.cast("double")}).where(
+        (F.col("t") >= 1) & (F.col("h") <= F.col("t"))
     )
-    # Few enough features for the exact normal-equation solver: one pass over the data.
-    stages = _text_features("text", 1 << 11, 1 << 10) + [
-        VectorAssembler(
-            inputCols=["text_features", "log_length"] + [f"star_{s}" for s in range(0, 6)], outputCol="features"
-        ),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0, solver="normal"),
-    ]
-    model = Pipeline(stages=stages).fit(data.where(~_held_out()))
-    clipped = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(1.0))
-    return model.transform(data.where(_held_out())).select("review_id", clipped.alias("predicted_share"))
+    data = voted.select("review_id", (F.col("h") / F.col("t")).alias("share"), rating_level("rating").alias("level"))
+    train = data.where(~_held_out())
+    medians = train.groupBy("level").agg(F.percentile_approx("share", 0.5, 10000).alias("level_median"))
+    overall = train.select(F.percentile_approx("share", 0.5, 10000)).scalar()
+    scored = data.where(_held_out()).join(F.broadcast(medians), "level", "left")
+    return scored.select("review_id", F.coalesce("level_median", overall).alias("predicted_share"))
 
 
 def review_topic_clusters(spark: SparkSession, sf_dir: str, topics: int = 8) -> DataFrame:
