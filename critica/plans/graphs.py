@@ -2,8 +2,9 @@
 
 Each round is a join of the edge table with the current per-node state and a
 partial aggregation per node; the state is checkpointed to the shared folder
-every round, so plans stay short and a lost executor recomputes one round.
-Only a convergence figure (one number per round) reaches the driver.
+every round (every few rounds for PageRank), so plans stay short and a lost
+executor recomputes from the last saved state.  Only a convergence figure (one
+number per check) reaches the driver.
 """
 
 from __future__ import annotations
