@@ -44,14 +44,19 @@ def running_top_k(
 
     A candidate that appears in several groups enters at the least of them.
     Only a group's own top k can ever reach a later group's list, so groups are
-    first cut to k rows each; the cut lists are then matched to every group at
-    or after their own and ranked again.
+    first cut to k rows each.  Groups are numbered in sort order (one row per
+    group, a small table); each cut list is then sent to the numbers at or
+    after its own with an equi-join and ranked again, k rows per group and
+    later group at most.
     """
     first = candidates.groupBy(*[c for c in candidates.columns if c != group]).agg(
         F.min(group).alias("_first_group")
     )
     own_best = top_k_per_group(first, ["_first_group"], order, k, "_own_rank").drop("_own_rank")
     groups = candidates.select(F.col(group).alias("_group")).distinct()
-    spread = own_best.join(groups, F.col("_first_group") <= F.col("_group"))
+    numbered = groups.withColumn("_n", F.dense_rank().over(Window.orderBy("_group")))
+    count = numbered.select(F.max("_n")).scalar()
+    starts = own_best.join(numbered.withColumnRenamed("_group", "_first_group"), "_first_group")
+    spread = starts.withColumn("_n", F.explode(F.sequence(F.col("_n"), count))).join(numbered, "_n")
     ranked = top_k_per_group(spread, ["_group"], order, k, rank_col)
-    return ranked.drop("_first_group", group).withColumnRenamed("_group", group)
+    return ranked.drop("_first_group", "_n", group).withColumnRenamed("_group", group)
