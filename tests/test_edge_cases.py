@@ -132,3 +132,17 @@ def test_plans_use_no_python_udf(spark, sf_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_category_lists_are_bounded_and_distinct(spark, sf_dir):
+    df = dump_jobs.category_leaders_from_dumps(dumps_table(spark, sf_dir, "review_lines"), dumps_table(spark, sf_dir, "catalog_lines"))
+    per_category = df.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("product_id").alias("products"), F.max("rank").alias("top")
+    )
+    assert per_category.where((F.col("n") > 5) | (F.col("products") != F.col("n")) | (F.col("top") != F.col("n"))).count() == 0
+
+
+def test_date_counts_sum_to_dated_lines(spark, sf_dir):
+    lines = dumps_table(spark, sf_dir, "review_lines")
+    total = dump_jobs.busiest_dates(lines).agg(F.sum("review_count")).first()[0]
+    assert total == lines.where(F.size(pipe_fields("line")) >= 10).count()
