@@ -13,9 +13,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from critica.operators.iterate import settle
+
+
+def global_row_numbers(df: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
+    """Number all rows from 0 along ``order`` without a task that sees them all.
+
+    The rows are range-sorted and saved, so that each keeps its partition; a row's
+    number is its place in its partition plus the sizes of the partitions before.
+    Only those sizes, one per partition, meet in one task.  Pass narrow rows: all
+    columns are shuffled.
+    """
+    placed = settle(df.orderBy(*order)).withColumn("_id", F.monotonically_increasing_id())
+    placed = placed.withColumn("_part", F.shiftright("_id", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size")).select(
+        "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start")
+    )
+    within = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(starts, "_part").select(*df.columns, (F.col("_start") + within).alias(number))
+
 
 def bucketed_scan(
     df: DataFrame,
