@@ -101,3 +101,12 @@ def hash_runs(words: np.ndarray, length: int, multiplier: np.uint64 = MULTIPLIER
                 return mix(out)
             total = total[:-size] * power + total[size:]
             size, power = size * 2, power * power
+
+
+def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of ``values`` between each row's offsets; zero for an empty row."""
+    out = np.zeros(len(offsets) - 1, np.int64)
+    full = offsets[1:] > offsets[:-1]
+    if full.any():
+        out[full] = np.add.reduceat(values, offsets[:-1][full], dtype=np.int64)
+    return out
