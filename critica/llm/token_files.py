@@ -31,6 +31,13 @@ from pyspark.sql import functions as F
 from critica.operators.iterate import settle
 
 BLOCK = 1 << 20
+OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
+
+
+def _single_spaces(text: str) -> bool:
+    """Whether all white space is single spaces and line ends, each followed by something else."""
+    runs = any(pair in text for pair in ("  ", " \n", "\n ", "\n\n")) or text.endswith((" ", "\n"))
+    return not runs and not any(c in text for c in OTHER_SPACES)
 # Lengths of the four values that a control byte describes, two bits each.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
@@ -76,34 +83,41 @@ class WordEncoder:
             and self.tokenizer.normalizer is None
             and not any(c.isspace() for t in added for c in t)
         )
+        # In UTF-8 bytes; the vocabulary writes every byte as one character.
+        special = {i: len(t.content.encode()) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        sizes = {i: special.get(i, len(t)) for t, i in self.tokenizer.get_vocab().items()}
+        self.sizes = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
         self.cache_size = cache_size
-        self.known: dict[str, list[int] | None] = {}
-
-    def _whole(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        self.known: dict[str, bytes] = {}
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+
+    def _learn(self, parts: list[str]) -> None:
+        """Encode many parts as one text and cut the ids where the parts end."""
+        joined = [p if p[0] == "\n" else " " + p for p in parts]
+        ids = np.frombuffer(self._whole(["".join(joined)])[0], "<u4")
+        ends = np.cumsum([len(p.encode()) for p in joined])
+        cuts = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
+        for part, first, last in zip(parts, [0, *cuts.tolist()], cuts.tolist()):
+            self.known[part] = ids[first:last].tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Little-endian 32-bit ids of each text."""
         if not self.by_word:
-            return [np.array(ids, np.uint32) for ids in self._whole(texts)]
+            return self._whole(texts)
         if len(self.known) > self.cache_size:
             self.known = {}
-        known = self.known
-        # A part starts with the line end or (left out here) the space before it; two line ends mark a text's first part.
-        parts = [("\n\n" + t.replace("\n", " \n")).split(" ") for t in texts]
-        new = list({p for part in parts for p in part if p not in known})
-        plain = [p for p in new if p and not p[-1].isspace()]
-        known.update(dict.fromkeys(new))
-        known.update(zip(plain, self._whole([p[2:] if p[:2] == "\n\n" else p if p[0] == "\n" else " " + p for p in plain])))
-        out = []
-        for text, part in zip(texts, parts):
-            ids: list[int] = []
-            try:
-                for p in part:
-                    ids += known[p]
-            except TypeError:  # a part without ids: white space in a row
-                ids = self._whole([text])[0]
-            out.append(np.array(ids, np.uint32))
-        return out
+        # A part starts with a line end or, left out here, a space. A text's first part has neither.
+        parts = [t.replace("\n", " \n").split(" ") for t in texts]
+        plain = [_single_spaces(t) for t in texts]
+        new = set().union(*(part[1:] for part, ok in zip(parts, plain) if ok)).difference(self.known)
+        if new:
+            self._learn(list(new))
+        firsts = self._whole([part[0] if ok else t for t, part, ok in zip(texts, parts, plain)])
+        known = self.known.__getitem__
+        return [a + b"".join(map(known, part[1:])) if ok else a for a, part, ok in zip(firsts, parts, plain)]
 
 
 @cache
@@ -118,12 +132,12 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_path)
+        encoder, end = _encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
                 texts = part.column(1).fill_null("").to_pylist()
-                ids = [np.append(x, end_id).astype("<u4").tobytes() for x in encoder.encode(texts)]
+                ids = [x + end for x in encoder.encode(texts)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
