@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from critica.session import checkpoint_root
+
 
 def settle(df: DataFrame) -> DataFrame:
     """Materialize an iteration's state in the shared checkpoint folder.
@@ -13,6 +15,7 @@ def settle(df: DataFrame) -> DataFrame:
     short and lets a lost executor recompute from the saved state instead of
     from the first round.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
