@@ -22,6 +22,7 @@ from critica.functions.text import (
     strict_int,
     strict_int_or_zero,
 )
+from critica.operators.iterate import settle
 from critica.operators.ranking import top_k, top_k_per_group
 from critica.session import new_run_folder
 from critica.sources import dumps, sinks, tables
@@ -76,7 +77,7 @@ def busiest_dates(lines: DataFrame) -> DataFrame:
 
 def busiest_review_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count review dump lines per date text and write the ``date<TAB>count`` report."""
-    result = busiest_dates(tables.review_lines(spark, sf_dir)).checkpoint(eager=True)
+    result = busiest_dates(tables.review_lines(spark, sf_dir)).transform(settle)
     sinks.write_report(
         result,
         new_run_folder(spark, "busiest_review_dates"),
@@ -135,7 +136,7 @@ def product_scores(lines: DataFrame, skip_unvoted: bool = False) -> DataFrame:
 
 def product_weighted_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Positive mean weighted ratings per product; writes ``id|||<TAB>score`` stage lines."""
-    result = product_scores(tables.review_lines(spark, sf_dir)).checkpoint(eager=True)
+    result = product_scores(tables.review_lines(spark, sf_dir)).transform(settle)
     sinks.write_stage(result, new_run_folder(spark, "product_weighted_scores"), "product_id", ["score"])
     return result
 
@@ -212,7 +213,7 @@ def keyword_mentions(lines: DataFrame, keywords=PRICE_KEYWORDS, match: str = "su
 
 def product_keyword_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Price-keyword mentions per product; writes ``id|||<TAB>count`` stage lines."""
-    result = keyword_mentions(tables.review_lines(spark, sf_dir)).checkpoint(eager=True)
+    result = keyword_mentions(tables.review_lines(spark, sf_dir)).transform(settle)
     sinks.write_stage(
         result,
         new_run_folder(spark, "product_keyword_mentions"),
@@ -279,7 +280,7 @@ def product_category_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     Writes ``id|||<TAB>title_T|||category_C`` stage lines, the layout the join
     job reads.
     """
-    rows = dumps.product_category_rows(catalog_rows(spark, sf_dir)).checkpoint(eager=True)
+    rows = dumps.product_category_rows(catalog_rows(spark, sf_dir)).transform(settle)
     sinks.write_stage(
         rows,
         new_run_folder(spark, "product_category_rows"),
@@ -364,7 +365,7 @@ def top_products_per_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each category's five best products from the raw dumps; writes the report lines."""
     result = category_leaders_from_dumps(
         tables.review_lines(spark, sf_dir), tables.catalog_lines(spark, sf_dir)
-    ).checkpoint(eager=True)
+    ).transform(settle)
     sinks.write_report(
         result,
         new_run_folder(spark, "top_products_per_category"),
@@ -431,7 +432,7 @@ def most_called_expensive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most price-complained-about products; writes ``id<TAB>,title,count`` lines."""
     result = most_mentioned_products(
         tables.review_lines(spark, sf_dir), tables.catalog_lines(spark, sf_dir)
-    ).checkpoint(eager=True)
+    ).transform(settle)
     sinks.write_report(
         result,
         new_run_folder(spark, "most_called_expensive"),

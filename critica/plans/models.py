@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from critica.functions.text import DIGITS_PATTERN, is_blank, star_rating
+from critica.operators.iterate import settle
 from critica.operators.latest import current_reviews
 from critica.sources import tables
 
@@ -181,7 +182,7 @@ def product_recommendations(spark: SparkSession, sf_dir: str, k: int = 10) -> Da
     )
     users = _dense_ids(rated, "reviewer_id", "user")
     items = _dense_ids(rated, "product_id", "item")
-    matrix = rated.join(users, "reviewer_id").join(items, "product_id").checkpoint(eager=True)
+    matrix = rated.join(users, "reviewer_id").join(items, "product_id").transform(settle)
     model = ALS(
         userCol="user", itemCol="item", ratingCol="stars", rank=16, maxIter=10, regParam=0.1,
         coldStartStrategy="drop", seed=11,

@@ -16,6 +16,7 @@ from critica.functions.text import (
     display_label,
     printed_number,
 )
+from critica.operators.iterate import settle
 from critica.operators.ranking import running_top_k, top_k, top_k_per_group
 from critica.session import new_run_folder
 from critica.sources import dumps, sinks, tables
@@ -98,7 +99,7 @@ def join_scores_to_categories(staged: DataFrame) -> DataFrame:
 
 def category_score_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Join staged scores with staged categories; writes ``category|||<TAB>title|||id|||score``."""
-    result = join_scores_to_categories(tables.staged_lines(spark, sf_dir)).checkpoint(eager=True)
+    result = join_scores_to_categories(tables.staged_lines(spark, sf_dir)).transform(settle)
     sinks.write_stage(
         result,
         new_run_folder(spark, "category_score_join"),
@@ -138,7 +139,7 @@ def category_top_five(staged: DataFrame, k: int = 5) -> DataFrame:
 
 def category_top_five_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five best-scored products per category; writes ``category<TAB>,id,title,score`` lines."""
-    result = category_top_five(tables.staged_lines(spark, sf_dir)).checkpoint(eager=True)
+    result = category_top_five(tables.staged_lines(spark, sf_dir)).transform(settle)
     sinks.write_report(
         result,
         new_run_folder(spark, "category_top_five_report"),
@@ -186,7 +187,7 @@ def expensive_items(staged: DataFrame, k: int = 10) -> DataFrame:
 
 def expensive_items_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Top ten staged mention counts with titles; writes ``id<TAB>,title,count`` lines."""
-    result = expensive_items(tables.staged_lines(spark, sf_dir)).checkpoint(eager=True)
+    result = expensive_items(tables.staged_lines(spark, sf_dir)).transform(settle)
     sinks.write_report(
         result,
         new_run_folder(spark, "expensive_items_report"),
