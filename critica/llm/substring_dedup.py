@@ -16,7 +16,7 @@ same one) makes its words a duplicate.
    their own, and the next factor starts with the first of them that has a source.
    All factors hold at least ``window`` words and are the duplicate spans.
 
-Tasks settle the repeats among their own texts before anything is shuffled.  A
+A text that equals an earlier one is a single factor and skips these steps.  Tasks settle the repeats among their own texts before anything is shuffled.  A
 passage in very many documents sends one row per task to its block, not one per copy.
 Stretches are compared by 64-bit hashes of their words.
 """
@@ -124,56 +124,58 @@ def _stretch_rows(window: int):
     return run
 
 
-def parse_factors(stretches: list[dict], window: int) -> list[dict]:
-    """Greedy factors from the stretches of a text that have an earlier place."""
-    factors: list[dict] = []
-    for s in sorted(stretches, key=lambda s: s["start"]):
-        last = factors[-1] if factors else None
-        if last and s["start"] < last["start"] + last["n_words"] - window + 1:
-            continue  # a repeated row
-        ahead = s["start"] - last["start"] if last else 0
-        follows = last and ahead == last["n_words"] - window + 1
-        if follows and (last["source_doc"], last["source_start"] + ahead) == (s["source_doc"], s["source_start"]):
-            last["n_words"] += 1
-        else:
-            factors.append({**s, "n_words": window})
+def parse_factors(
+    starts: list[int], source_docs: list[int], source_starts: list[int], window: int
+) -> list[tuple[int, int, int, int]]:
+    """Greedy factors (start, words, source) from a text's stretches that have an earlier place."""
+    factors: list[tuple[int, int, int, int]] = []
+    for start, doc, source in sorted(set(zip(starts, source_docs, source_starts))):
+        if factors:
+            first, words, last_doc, last_source = factors[-1]
+            ahead = start - first
+            if ahead == words - window + 1 and (doc, source) == (last_doc, last_source + ahead):
+                factors[-1] = (first, words + 1, doc, last_source)
+                continue
+        factors.append((start, window, doc, source))
     return factors
 
 
 def _cut(window: int):
+    kinds = pa.struct(
+        [("start", pa.int32()), ("n_words", pa.int32()), ("source_doc", pa.int64()), ("source_start", pa.int32())]
+    )
+    names = ["doc_id", "n_words", "n_removed", "kept_text", "factors"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(0, batch.num_rows, 64):
-                part = batch.slice(row, 64)
-                counts, removed, texts, factors = [], [], [], []
-                for text, stretches in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
+                ids, *columns = batch.slice(row, 64).columns
+                out = []
+                for text, copied, *stretches in zip(*(c.to_pylist() for c in columns)):
                     words = (text or "").encode().split()
-                    found = parse_factors(stretches or [], window)
+                    factors = parse_factors(*stretches, window) if stretches[0] else []
+                    if copied is not None and len(words) >= window:
+                        factors = [(0, len(words), copied, 0)]
                     kept, upto = [], 0
-                    for f in found:
-                        kept += words[upto : f["start"]]
-                        upto = max(upto, f["start"] + f["n_words"])
+                    for start, size, _, _ in factors:
+                        kept += words[upto:start]
+                        upto = max(upto, start + size)
                     kept += words[upto:]
-                    counts.append(len(words))
-                    removed.append(len(words) - len(kept))
-                    texts.append(b" ".join(kept).decode())
-                    factors.append(found)
-                kind = batch.schema.field(2).type.value_type
-                factor = pa.struct([kind.field("start"), ("n_words", pa.int32()), kind.field("source_doc"), kind.field("source_start")])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        pa.array(counts, pa.int64()),
-                        pa.array(removed, pa.int64()),
-                        pa.array(texts, pa.string()),
-                        pa.array(factors, pa.list_(factor)),
-                    ],
-                    ["doc_id", "n_words", "n_removed", "kept_text", "factors"],
-                )
+                    found = [dict(zip(kinds.names, f)) for f in factors]
+                    out.append((len(words), len(words) - len(kept), b" ".join(kept).decode(), found))
+                types = (pa.int64(), pa.int64(), pa.string(), pa.list_(kinds))
+                yield pa.RecordBatch.from_arrays([ids, *(pa.array(c, t) for c, t in zip(zip(*out), types))], names)
 
     return run
 
 
+def later_copies(texts: DataFrame) -> DataFrame:
+    """``id`` and ``copied``: texts that equal the whole text of a smaller id, and the least such id."""
+    hashed = texts.select("id", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"))
+    first = hashed.groupBy("h1", "h2").agg(F.min("id").alias("copied"))
+    return hashed.join(first, ["h1", "h2"]).where(F.col("id") != F.col("copied")).select("id", "copied").distinct()
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` and ``factors``.
 
@@ -192,26 +194,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         .groupBy("id")
         .agg(F.collect_list("place").alias("places"))
     )
-    first = F.min(F.struct("id", "start")).over(Window.partitionBy("hash"))
+    copies = later_copies(texts)
+    earliest = Window.partitionBy("hash").orderBy("id", "start")
+    settled = F.col("source_doc").isNotNull()
     stretches = (
-        texts.join(phrases, "id")
+        texts.join(phrases.join(copies, "id", "left_anti"), "id")
         .select("id", "places", "text")
         .mapInArrow(_stretch_rows(window), "hash long, id long, start int, source_doc long, source_start int")
-        .withColumn("first", first)
-        .where(F.col("source_doc").isNotNull() | (F.struct("id", "start") != F.col("first")))
+        .withColumns({"first_doc": F.first("id").over(earliest), "first_start": F.first("start").over(earliest)})
+        .where(settled | (F.col("id") != F.col("first_doc")) | (F.col("start") != F.col("first_start")))
         .groupBy("id")
         .agg(
-            F.collect_list(
-                F.struct(
-                    "start",
-                    F.coalesce("source_doc", "first.id").alias("source_doc"),
-                    F.coalesce("source_start", "first.start").alias("source_start"),
-                )
-            ).alias("stretches")
+            F.collect_list("start").alias("starts"),
+            F.collect_list(F.coalesce("source_doc", "first_doc")).alias("source_docs"),
+            F.collect_list(F.coalesce("source_start", "first_start")).alias("source_starts"),
         )
     )
     return (
-        texts.join(stretches, "id", "left")
-        .select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "stretches")
+        texts.join(stretches.join(copies, "id", "full_outer"), "id", "left")
+        .select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "copied", "starts", "source_docs", "source_starts")
         .mapInArrow(_cut(window), f"doc_id long, n_words long, n_removed long, kept_text string, factors {FACTORS}")
     )
