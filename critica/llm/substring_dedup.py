@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from critica.llm.words import find_words, hash_runs, hash_words, mix, text_pieces
 
 PHRASE = 8
-NO_ID = -(1 << 63)
+LEAST_ID = -(1 << 62)  # rows without an id get one below this, made from their text
 PIECE = 8 << 20
 FACTORS = "array<struct<start: int, n_words: int, source_doc: long, source_start: int>>"
 
@@ -103,7 +103,8 @@ def _stretch_rows(window: int):
             places = rows.column(1)
             text = np.repeat(np.arange(rows.num_rows), places.value_lengths().fill_null(0).to_numpy())
             repeated = np.zeros(len(phrases) + PHRASE, bool)
-            repeated[bounds[text] + places.flatten().to_numpy()] = True
+            at = bounds[text] + places.flatten().to_numpy()
+            repeated[at[at < bounds[text + 1]]] = True  # an id with several texts can name places beyond this one
             starts = starts[repeated[least]]
             keys = hash_runs(hashes, window)[starts]
             text = np.searchsorted(bounds, starts, "right") - 1
@@ -182,10 +183,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     ``kept_text`` joins the words that are left by one space.  ``factors`` are the removed
     spans in words, with the earlier place each was copied from; they can overlap.  A
     null text counts as empty.  Rows with the same ``doc_id`` are read as copies of one
-    document and treated alike; rows without one count as one document before all others.
+    document and treated alike; rows without one come before all others, ordered by a
+    hash of their text, and are named by a number below -2**62 where they are a source.
     ``window`` must be at least eight words.
     """
-    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")  # shuffled once, used twice
+    made = F.xxhash64("text").bitwiseAND(F.lit(-LEAST_ID - 1)) + F.lit(2 * LEAST_ID)
+    texts = docs.select(F.coalesce("doc_id", made).alias("id"), "text")  # shuffled once, used twice
     known = F.col("repeated") | (F.count(F.lit(1)).over(Window.partitionBy("hash")) > 1)
     phrases = (
         texts.mapInArrow(_phrase_rows(window), "hash long, id long, place int, repeated boolean")
@@ -212,6 +215,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     )
     return (
         texts.join(stretches.join(copies, "id", "full_outer"), "id", "left")
-        .select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "copied", "starts", "source_docs", "source_starts")
+        .select(F.when(F.col("id") >= LEAST_ID, F.col("id")).alias("doc_id"), "text", "copied", "starts", "source_docs", "source_starts")
         .mapInArrow(_cut(window), f"doc_id long, n_words long, n_removed long, kept_text string, factors {FACTORS}")
     )

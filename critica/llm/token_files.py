@@ -34,6 +34,11 @@ BLOCK = 1 << 20
 OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
 
+def id_type(vocabulary: int) -> str:
+    """The smallest little-endian type that holds all token ids, for data between steps."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
 def _single_spaces(text: str) -> bool:
     """Whether all white space is single spaces and line ends, each followed by something else."""
     runs = any(pair in text for pair in ("  ", " \n", "\n ", "\n\n")) or text.endswith((" ", "\n"))
@@ -87,24 +92,25 @@ class WordEncoder:
         special = {i: len(t.content.encode()) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         sizes = {i: special.get(i, len(t)) for t, i in self.tokenizer.get_vocab().items()}
         self.sizes = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
+        self.kind = id_type(self.tokenizer.get_vocab_size())
         self.cache_size = cache_size
         self.known: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        return [np.array(e.ids, self.kind).tobytes() for e in encoded]
 
     def _learn(self, parts: list[str]) -> None:
         """Encode many parts as one text and cut the ids where the parts end."""
         joined = [p if p[0] == "\n" else " " + p for p in parts]
-        ids = np.frombuffer(self._whole(["".join(joined)])[0], "<u4")
+        ids = np.frombuffer(self._whole(["".join(joined)])[0], self.kind)
         ends = np.cumsum([len(p.encode()) for p in joined])
         cuts = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
         for part, first, last in zip(parts, [0, *cuts.tolist()], cuts.tolist()):
             self.known[part] = ids[first:last].tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
+        """The ids of each text, in the bytes of ``id_type``."""
         if not self.by_word:
             return self._whole(texts)
         if len(self.known) > self.cache_size:
@@ -112,12 +118,14 @@ class WordEncoder:
         # A part starts with a line end or, left out here, a space. A text's first part has neither.
         parts = [t.replace("\n", " \n").split(" ") for t in texts]
         plain = [_single_spaces(t) for t in texts]
-        new = set().union(*(part[1:] for part, ok in zip(parts, plain) if ok)).difference(self.known)
-        if new:
-            self._learn(list(new))
-        firsts = self._whole([part[0] if ok else t for t, part, ok in zip(texts, parts, plain)])
-        known = self.known.__getitem__
-        return [a + b"".join(map(known, part[1:])) if ok else a for a, part, ok in zip(firsts, parts, plain)]
+        firsts = self._whole([part.pop(0) if ok else t for t, part, ok in zip(texts, parts, plain)])
+        found = [list(map(self.known.get, part)) if ok else [] for part, ok in zip(parts, plain)]
+        missing = [(i, j) for i, ids in enumerate(found) if None in ids for j, x in enumerate(ids) if x is None]
+        if missing:
+            self._learn(list({parts[i][j] for i, j in missing}))
+            for i, j in missing:
+                found[i][j] = self.known[parts[i][j]]
+        return [first + b"".join(ids) for first, ids in zip(firsts, found)]
 
 
 @cache
@@ -126,21 +134,22 @@ def _encoder(path: str) -> WordEncoder:
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids``: little-endian 32-bit token ids with ``end_id`` last.
+    """``doc_id``, the ``width`` of an id in bytes, and ``ids``, the token ids with ``end_id`` last.
 
     A null text counts as empty.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encoder, end = _encoder(tokenizer_path), np.array([end_id], _encoder(tokenizer_path).kind).tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
                 texts = part.column(1).fill_null("").to_pylist()
                 ids = [x + end for x in encoder.encode(texts)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                width = pa.array([len(end)] * len(ids), pa.int32())
+                yield pa.RecordBatch.from_arrays([part.column(0), width, pa.array(ids, pa.binary())], ["doc_id", "width", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, width int, ids binary")
 
 
 def frequency_order(tokens: DataFrame) -> np.ndarray:
@@ -152,14 +161,14 @@ def frequency_order(tokens: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+            for width, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own = np.bincount(np.frombuffer(ids.as_buffer(), f"<u{width}"), minlength=len(total))
                 own[: len(total)] += total
                 total = own
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    counts = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = tokens.select("width", "ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     rows = counts.toPandas().sort_values(["n", "id"], ascending=[False, True])
     return rows["id"].to_numpy(np.uint32)
 
@@ -229,15 +238,17 @@ def write_token_files(
 ) -> TokenFiles:
     """Encode every text and write the ids below ``folder`` in ascending ``doc_id`` order.
 
-    ``folder`` must be new and reachable from every executor; a file gets about
+    ``folder`` (and the same path plus ``-ids``) must be new and reachable from every executor; a file gets about
     ``tokens_per_file`` tokens.  A task writes under a name of its own and renames the
     finished file, so a task that runs again replaces it whole.
     """
-    tokens = settle(tokenize(docs, tokenizer_path, end_id))
+    spark, kept = docs.sparkSession, f"{folder.rstrip('/')}-ids"  # ids before they are ranked
+    tokenize(docs, tokenizer_path, end_id).write.option("compression", "zstd").parquet(kept)
+    tokens = spark.read.parquet(kept)
     order = frequency_order(tokens)
     rank = np.zeros(int(order.max(initial=0)) + 1, np.uint32)
     rank[order] = np.arange(len(order))
-    total = tokens.agg(F.coalesce(F.sum(F.octet_length("ids").cast("long")), F.lit(0))).first()[0] // 4
+    total = tokens.agg(F.coalesce(F.sum((F.octet_length("ids") / F.col("width")).cast("long")), F.lit(0))).first()[0]
     target, base = fs.FileSystem.from_uri(folder)
     target.create_dir(base)
 
@@ -246,12 +257,12 @@ def write_token_files(
         out, name, written = None, "", 0
         docs, ends, values, held = [], [], [], 0
         for batch in batches:
-            for part, doc, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            for part, doc, width, ids in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column(3)):
                 if out is None:
                     name = f"{path}/{part:08d}"
                     attempt = f"{name}.{uuid.uuid4().hex}.part"
                     out = where.open_output_stream(attempt)
-                own = rank[np.frombuffer(ids.as_buffer(), "<u4")]
+                own = rank[np.frombuffer(ids.as_buffer(), f"<u{width}")]
                 while held + len(own) > BLOCK:
                     values.append(own[: BLOCK - held])
                     own = own[BLOCK - held :]
@@ -271,7 +282,7 @@ def write_token_files(
     (
         tokens.repartitionByRange(int(total // tokens_per_file) + 1, F.col("doc_id").asc_nulls_first())
         .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "ids")
-        .select(F.spark_partition_id(), "doc_id", "ids")
+        .select(F.spark_partition_id(), "doc_id", "width", "ids")
         .mapInArrow(run, "written long")
         .agg(F.sum("written"))
         .collect()
