@@ -23,6 +23,7 @@ from critica.operators.sequence import global_row_numbers
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 LEVEL_BITS = 12
 LEVELS = 4
+BROADCAST_SOURCES = 100_000
 
 
 def count_words(text: str) -> Column:
@@ -71,6 +72,15 @@ def _bucket(hash_col: str, level: int) -> Column:
     return F.shiftrightunsigned(hash_col, 64 - LEVEL_BITS * (level + 1))
 
 
+def _by_source(table: DataFrame) -> DataFrame:
+    """A saved table with one row per source, broadcast if it is known to be small.
+
+    Then documents stay where they are; with more sources Spark joins by shuffle and
+    splits the large ones.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_SOURCES else table
+
+
 def take_thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """``targets`` with ``copies`` for every document and the ``threshold`` for one more.
 
@@ -83,7 +93,7 @@ def take_thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
     plan = targets.withColumn("copies", F.floor(ratio)).withColumn(
         "left", F.col("target") - F.col("copies") * F.col("source_size")
     )
-    state = plan.select(F.col("source").alias("s"), "left", F.lit(0).cast("long").alias("edge"))
+    state = settle(plan.select(F.col("source").alias("s"), "left", F.lit(0).cast("long").alias("edge")))
     by_source = Window.partitionBy("s").orderBy("bucket")
     for level in range(LEVELS):
         inside = F.col("source").eqNullSafe(F.col("s"))
@@ -91,7 +101,7 @@ def take_thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
             inside &= _bucket("hash", level - 1) == F.col("edge")
         sums = (
             rows.where(F.col("size") > 0)
-            .join(state, inside)
+            .join(_by_source(state), inside)
             .groupBy("s", "left", "edge", _bucket("hash", level).alias("bucket"))
             .agg(F.sum("size").alias("size"))
             .withColumn("upto", F.sum("size").over(by_source))
@@ -119,7 +129,7 @@ def take_thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
 
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """``rows`` (with ``source`` and ``hash``) plus their source's sizes and own ``copies``."""
-    named = plan.withColumnRenamed("source", "s").withColumnRenamed("copies", "whole")
+    named = _by_source(settle(plan)).withColumnRenamed("source", "s").withColumnRenamed("copies", "whole")
     one_more = (_bucket("hash", LEVELS - 1) < F.col("threshold")).cast("long")
     return (
         rows.join(named, F.col("source").eqNullSafe(F.col("s")))
@@ -150,7 +160,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it."""
     rows = _measured(docs)
-    plan = settle(take_thresholds(rows, source_targets(rows, weights, max_repeats)))
+    plan = take_thresholds(rows, source_targets(rows, weights, max_repeats))
     packed = docs.select(
         F.struct("*").alias("doc"), F.col("source").alias("source"), document_hash("doc_id", "text").alias("hash")
     )
