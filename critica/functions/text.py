@@ -74,7 +74,7 @@ def remove_all(c: Column | str, pieces: Iterable[str]) -> Column:
 PRODUCT_WRAPPERS = ("u'", "[[", "]]", "'")
 # Removed from each comma piece of a printed category list, in this order,
 # followed by a second pass that also drops tabs.
-CATEGORY_WRAPPERS = ("u'", "u'", "'", "[[", "]]", "'")
+CATEGORY_WRAPPERS = ("u'", "'", "[[", "]]")
 CATEGORY_SECOND_PASS = ("[[", "\t", "]]")
 # Removed from ids and titles printed in the category report (spaces go too).
 COMPACT_LABEL_PIECES = ("'", "\t", " ", "&quot")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from critica.functions.text import clean_product_field
@@ -33,19 +33,24 @@ REVIEW_COLUMNS = (
 )
 
 
-def current_reviews(reviews: DataFrame, columns: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
+def current_reviews(
+    reviews: DataFrame, columns: Sequence[str] = REVIEW_COLUMNS, computed: dict[str, Column] | None = None
+) -> DataFrame:
     """Each review's latest delivery (greatest ``ingested_at``), keeping ``columns``.
 
+    ``computed`` columns are worked out for every delivery before the shuffle, so a
+    small value taken from a long text travels instead of the text.
+
     Rows equal in ``review_id`` and ``ingested_at`` are copies, so the pick is
     deterministic.
     """
     cols = list(dict.fromkeys(["review_id", *columns, "ingested_at"]))
     w = Window.partitionBy("review_id").orderBy(F.col("ingested_at").desc())
     return (
-        reviews.select(*cols)
+        reviews.select(*cols, *[c.alias(name) for name, c in (computed or {}).items()])
         .withColumn("_pick", F.row_number().over(w))
         .where(F.col("_pick") == 1)
-        .select("review_id", *[c for c in columns if c != "review_id"])
+        .select("review_id", *[c for c in columns if c != "review_id"], *(computed or {}))
     )
 
 

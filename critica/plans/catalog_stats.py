@@ -7,12 +7,11 @@ the reviews costs one row in every join that follows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from critica.functions.scoring import positive, round6, weighted_rating
 from critica.functions.text import (
-    any_keyword,
     code_points,
     keyword_hits,
     star_rating,
@@ -29,26 +28,25 @@ def _catalog(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
     return current_catalog(tables.catalog_entries(spark, sf_dir), ["product_id", *columns])
 
 
-def _reviews(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
-    return current_reviews(tables.product_reviews(spark, sf_dir), list(columns))
+def _reviews(spark: SparkSession, sf_dir: str, *columns: str, **computed: Column) -> DataFrame:
+    return current_reviews(tables.product_reviews(spark, sf_dir), list(columns), computed)
 
 
 def review_facts(current: DataFrame) -> DataFrame:
-    """One row per product: review, star and price-keyword totals of its current reviews."""
+    """One row per product: review, star and price-keyword totals (``hits``) of its current reviews."""
     stars = star_rating("rating")
-    hits = keyword_hits("review_text")
     return current.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count(stars).alias("rated"),
         F.sum(stars).alias("star_sum"),
         F.count(F.when(stars == 5, 1)).alias("five_star"),
-        F.count(F.when(any_keyword("review_text"), 1)).alias("hit_reviews"),
-        F.sum(hits).cast("bigint").alias("mentions"),
+        F.count(F.when(F.col("hits") > 0, 1)).alias("hit_reviews"),
+        F.sum("hits").cast("bigint").alias("mentions"),
     )
 
 
 def _facts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return review_facts(_reviews(spark, sf_dir, "product_id", "rating", "review_text"))
+    return review_facts(_reviews(spark, sf_dir, "product_id", "rating", hits=keyword_hits("review_text")))
 
 
 # ---------------------------------------------------------------- catalog alone
@@ -146,9 +144,17 @@ def product_scores_from_feed(current: DataFrame) -> DataFrame:
     )
 
 
-def category_leaders(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
+def category_leaders_skip_unvoted(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
+    """``category_leaders`` from voted reviews only: a review nobody voted on changes nothing."""
+    return category_leaders(spark, sf_dir, k, voted_only=True)
+
+
+def category_leaders(spark: SparkSession, sf_dir: str, k: int = 5, voted_only: bool = False) -> DataFrame:
     """Each category's five best products by mean weighted rating, from the typed feeds."""
-    scores = product_scores_from_feed(_reviews(spark, sf_dir, "product_id", "helpful_votes", "total_votes", "rating"))
+    reviews = _reviews(spark, sf_dir, "product_id", "helpful_votes", "total_votes", "rating")
+    if voted_only:
+        reviews = reviews.where(strict_int_or_zero("total_votes") != 0)
+    scores = product_scores_from_feed(reviews)
     catalog = _catalog(spark, sf_dir, "title", "categories_raw")
     entries = product_categories(catalog).join(catalog.select("product_id", "title"), "product_id")
     ranked = top_k_per_group(
@@ -236,10 +242,8 @@ def approx_text_length_quantiles_by_category(spark: SparkSession, sf_dir: str) -
     cumulative count that picks each quantile runs over a bounded table.  The
     values are exact, which is inside the allowed error.
     """
-    cur = _reviews(spark, sf_dir, "product_id", "review_text")
-    per_length = cur.groupBy("product_id", code_points("review_text").alias("length")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    cur = _reviews(spark, sf_dir, "product_id", length=code_points("review_text"))
+    per_length = cur.groupBy("product_id", "length").agg(F.count(F.lit(1)).alias("n"))
     categories = product_categories(_catalog(spark, sf_dir, "categories_raw"))
     hist = per_length.join(categories, "product_id").groupBy("category", "length").agg(F.sum("n").alias("n"))
     from pyspark.sql import Window

@@ -195,11 +195,13 @@ GROUP BY product_id
 # ---------------------------------------------------------------- keywords
 
 
-def keyword_mentions(lines: DataFrame, keywords=PRICE_KEYWORDS, match: str = "substring") -> DataFrame:
+def keyword_mentions(
+    lines: DataFrame, keywords=PRICE_KEYWORDS, match: str = "substring", mode: str = "collapse"
+) -> DataFrame:
     """Summed distinct-keyword hits per product over dump lines with 6+ fields."""
     f = F.col("fields")
     return (
-        dumps.with_fields(lines)
+        dumps.with_fields(lines, mode)
         .where(F.size(f) >= 6)
         .select(
             field(f, dumps.PRODUCT_ID).alias("product_id"),
@@ -223,6 +225,11 @@ def product_keyword_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return result
 
 
+def product_keyword_mentions_literal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Price-keyword mentions per product from lines split at the exact separator."""
+    return keyword_mentions(tables.review_lines(spark, sf_dir), mode="literal")
+
+
 def product_mentions_word_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Price-keyword mentions per product, counting whole words only."""
     return keyword_mentions(tables.review_lines(spark, sf_dir), match="word")

@@ -50,8 +50,8 @@ def sampled_keyword_share_by_month(
     reviews = tables.product_reviews(spark, sf_dir)
     unit = (F.xxhash64(F.col("review_id"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))) / float(1 << 53)
     sampled = reviews.where(unit < fraction)
-    cur = current_reviews(sampled, ["review_time", "review_text"])
+    cur = current_reviews(sampled, ["review_time"], {"mentioned": any_keyword("review_text").cast("double")})
     return cur.groupBy(utc_month("review_time").alias("month")).agg(
         F.count(F.lit(1)).alias("sampled"),
-        F.avg(any_keyword("review_text").cast("double")).alias("est_share"),
+        F.avg("mentioned").alias("est_share"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from critica.functions.text import star_rating
+from critica.operators.components import connected_components
 from critica.operators.iterate import max_change, settle
 from critica.operators.latest import current_reviews
 from critica.sources import tables
@@ -24,35 +25,18 @@ def reviewer_product_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     return settle(cur.select("reviewer_id", "product_id").distinct())
 
 
-def co_review_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label every product with the least product id of its connected component.
-
-    Labels spread in alternating half-steps (products to reviewers, reviewers
-    to products), each a join and a min-aggregation, until no label changes.
-    """
-    labels = settle(edges.select("product_id").distinct().withColumn("label", F.col("product_id")))
-    for _ in range(max_rounds):
-        reviewer_labels = (
-            edges.join(labels, "product_id").groupBy("reviewer_id").agg(F.min("label").alias("label"))
-        )
-        pulled = (
-            edges.join(reviewer_labels, "reviewer_id").groupBy("product_id").agg(F.min("label").alias("pulled"))
+def co_review_components(edges: DataFrame) -> DataFrame:
+    """Label every product with the least product id of its connected component."""
+    first = edges.groupBy("reviewer_id").agg(F.min("product_id").alias("first"))
+    labels = connected_components(edges.join(first, "reviewer_id"), "product_id", "first")
+    products = edges.select("product_id").distinct()
+    labelled = settle(
+        products.join(labels, F.col("product_id") == F.col("node"), "left").select(
+            "product_id", F.coalesce("component", "product_id").alias("component")
         )
-        updated = settle(
-            labels.join(pulled, "product_id", "left").select(
-                "product_id", F.least("label", F.coalesce("pulled", "label")).alias("label")
-            )
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "product_id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "product_id", F.col("label").alias("component"), "component_size"
     )
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "component").select("product_id", "component", "component_size")
 
 
 def product_co_review_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -103,6 +87,8 @@ def co_review_pagerank(
         ranks = updated
         if moved < tolerance:
             break
+    else:
+        raise RuntimeError(f"not settled after {max_rounds} rounds: a value still moved by {moved}")
     return ranks
 
 
@@ -163,6 +149,8 @@ def bias_decomposition(ratings: DataFrame, reg: float = 10.0, tolerance: float =
         mu, b_p, b_u = new_mu, new_p, new_u
         if moved < tolerance:
             break
+    else:
+        raise RuntimeError(f"not settled after {max_rounds} rounds: a value still moved by {moved}")
     return mu, b_p, b_u
 
 
@@ -210,6 +198,8 @@ def reviewer_product_trust(
         quality, trust = new_q, new_t
         if moved < tolerance:
             break
+    else:
+        raise RuntimeError(f"not settled after {max_rounds} rounds: a value still moved by {moved}")
     products = quality.select(F.lit("product").alias("kind"), F.col("product_id").alias("id"), F.col("quality").alias("score"), "reviews")
     reviewers = trust.select(F.lit("reviewer").alias("kind"), F.col("reviewer_id").alias("id"), F.col("trust").alias("score"), "reviews")
     return products.unionByName(reviewers)

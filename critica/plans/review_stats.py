@@ -8,14 +8,13 @@ that holds a large share of the rows does not land whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from critica.functions.dates import epoch_seconds, timestamp_month, utc_day, utc_day_number, utc_month
 from critica.functions.scoring import nan_to_null, weighted_rating
 from critica.functions.text import (
     PRICE_KEYWORDS,
-    any_keyword,
     code_points,
     digits_count,
     is_blank,
@@ -31,8 +30,8 @@ from critica.operators.sequence import bucketed_scan
 from critica.sources import tables
 
 
-def _current(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
-    return current_reviews(tables.product_reviews(spark, sf_dir), list(columns))
+def _current(spark: SparkSession, sf_dir: str, *columns: str, **computed: Column) -> DataFrame:
+    return current_reviews(tables.product_reviews(spark, sf_dir), list(columns), computed)
 
 
 # ---------------------------------------------------------------- per review
@@ -52,8 +51,7 @@ def review_weighted_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def review_keyword_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of the six price keywords each current review contains."""
-    cur = _current(spark, sf_dir, "product_id", "review_text")
-    return cur.select("review_id", "product_id", keyword_hits("review_text").cast("int").alias("keyword_hits"))
+    return _current(spark, sf_dir, "product_id", keyword_hits=keyword_hits("review_text").cast("int"))
 
 
 # ---------------------------------------------------------------- volumes
@@ -296,14 +294,14 @@ def repeated_review_texts(spark: SparkSession, sf_dir: str, min_chars: int = 50)
 
 def review_length_by_rating(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per star value: reviews, empty reviews, mean and greatest length in code points."""
-    cur = _current(spark, sf_dir, "rating", "review_text")
-    rated = cur.select(star_rating("rating").alias("stars"), "review_text").where(F.col("stars").isNotNull())
-    length = code_points("review_text")
-    return rated.groupBy("stars").agg(
+    cur = _current(
+        spark, sf_dir, stars=star_rating("rating"), blank=is_blank("review_text"), length=code_points("review_text")
+    )
+    return cur.where(F.col("stars").isNotNull()).groupBy("stars").agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.count(F.when(is_blank("review_text"), 1)).alias("empty_reviews"),
-        F.avg(length).alias("mean_chars"),
-        F.max(length).cast("int").alias("max_chars"),
+        F.count(F.when(F.col("blank"), 1)).alias("empty_reviews"),
+        F.avg("length").alias("mean_chars"),
+        F.max("length").cast("int").alias("max_chars"),
     )
 
 
@@ -337,11 +335,12 @@ def top_words_by_rating(spark: SparkSession, sf_dir: str, k: int = 20, min_lengt
 
 def keyword_mentions_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reviews mentioning each price keyword, and all reviews, per UTC month."""
-    cur = _current(spark, sf_dir, "review_time", "review_text")
     lowered = F.lower("review_text")
+    mentions = {f"has_{i}": keyword_present(lowered, k) for i, k in enumerate(PRICE_KEYWORDS)}
+    cur = _current(spark, sf_dir, "review_time", **mentions)
     monthly = cur.groupBy(utc_month("review_time").alias("month")).agg(
         F.count(F.lit(1)).alias("month_reviews"),
-        *[F.count(F.when(keyword_present(lowered, k), 1)).alias(f"k{i}") for i, k in enumerate(PRICE_KEYWORDS)],
+        *[F.count(F.when(F.col(f"has_{i}"), 1)).alias(f"k{i}") for i in range(len(PRICE_KEYWORDS))],
     )
     stacked = ", ".join(f"'{k}', k{i}" for i, k in enumerate(PRICE_KEYWORDS))
     return monthly.select(
@@ -353,11 +352,11 @@ def keyword_mentions_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keyword_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reviews containing both keywords of each pair, from one pass and one tiny aggregate."""
-    cur = _current(spark, sf_dir, "review_text")
     lowered = F.lower("review_text")
     words = sorted(PRICE_KEYWORDS)
     pairs = [(a, b) for i, a in enumerate(words) for b in words[i + 1 :]]
-    flags = cur.select(*[F.coalesce(keyword_present(lowered, k), F.lit(False)).alias(f"has_{j}") for j, k in enumerate(words)])
+    mentions = {f"has_{j}": F.coalesce(keyword_present(lowered, k), F.lit(False)) for j, k in enumerate(words)}
+    flags = _current(spark, sf_dir, **mentions)
     index = {k: j for j, k in enumerate(words)}
     counts = flags.agg(
         *[
@@ -371,7 +370,3 @@ def keyword_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
         .select("keyword_a", "keyword_b", F.col("reviews").cast("bigint"))
         .where(F.col("reviews") > 0)
     )
-
-
-def any_price_keyword(text: str = "review_text"):
-    return any_keyword(text)

@@ -129,7 +129,7 @@ def score_candidates(staged: DataFrame) -> DataFrame:
 
 
 def score_order() -> list:
-    return [F.col("score").desc(), F.col("product_id").asc()]
+    return [F.col("score").desc(), F.col("product_id").asc(), F.col("title").asc()]
 
 
 def category_top_five(staged: DataFrame, k: int = 5) -> DataFrame:
