@@ -19,6 +19,7 @@ from critica.functions.text import (
     display_label,
     field,
     keyword_hits,
+    quoted_names,
     strict_int,
     strict_int_or_zero,
 )
@@ -85,6 +86,7 @@ def busiest_review_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
         ["review_count"],
         [F.col("review_count").desc(), F.col("review_date").asc()],
         prefix="",
+        single_file=False,
     )
     return result
 
@@ -235,19 +237,21 @@ def product_mentions_word_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     return keyword_mentions(tables.review_lines(spark, sf_dir), match="word")
 
 
-def _keyword_sum_sql(predicate: str) -> str:
+def _keyword_sum_sql(predicate: str, fields: str = "regexp_extract_all(line, '[^|]+')") -> str:
     terms = " + ".join(predicate.format(k=k) for k in PRICE_KEYWORDS)
     return f"""
 SELECT product_id, sum(hits)::BIGINT AS mentions
 FROM (SELECT f[2] AS product_id, coalesce({terms}, 0) AS hits
-      FROM (SELECT regexp_extract_all(line, '[^|]+') AS f FROM review_lines)
+      FROM (SELECT {fields} AS f FROM review_lines)
       WHERE len(f) >= 6)
 WHERE hits > 0
 GROUP BY product_id
 """
 
 
-PRODUCT_KEYWORD_MENTIONS_SQL = _keyword_sum_sql("CAST(contains(lower(f[6]), '{k}') AS INTEGER)")
+_SUBSTRING_HIT_SQL = "CAST(contains(lower(f[6]), '{k}') AS INTEGER)"
+PRODUCT_KEYWORD_MENTIONS_SQL = _keyword_sum_sql(_SUBSTRING_HIT_SQL)
+PRODUCT_KEYWORD_MENTIONS_LITERAL_SQL = _keyword_sum_sql(_SUBSTRING_HIT_SQL, "string_split(line, '|||')")
 
 PRODUCT_MENTIONS_WORD_MATCH_SQL = _keyword_sum_sql(
     "CAST(regexp_matches(lower(f[6]), '(^|[^\\pL\\p{{Nd}}]){k}([^\\pL\\p{{Nd}}]|$)') AS INTEGER)"
@@ -272,13 +276,13 @@ def product_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return titles_per_product(catalog_rows(spark, sf_dir))
 
 
+def quoted_category_rows(catalog: DataFrame) -> DataFrame:
+    return catalog.select("line_id", "product_id", "title", F.explode(quoted_names("categories_raw")).alias("category"))
+
+
 def catalog_categories_quoted(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per metadata line and quoted category name, names kept as printed."""
-    from critica.functions.text import quoted_names
-
-    return catalog_rows(spark, sf_dir).select(
-        "line_id", "product_id", "title", F.explode(quoted_names("categories_raw")).alias("category")
-    )
+    return quoted_category_rows(catalog_rows(spark, sf_dir))
 
 
 def product_category_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -340,16 +344,20 @@ PRODUCT_CATEGORY_ROWS_SQL = _CATEGORY_ROWS_SQL
 # ---------------------------------------------------------------- category leaders
 
 
-def category_leaders_from_dumps(review_lines: DataFrame, catalog_lines: DataFrame, k: int = 5, skip_unvoted: bool = False) -> DataFrame:
+def category_leaders_from_dumps(
+    review_lines: DataFrame, catalog_lines: DataFrame, k: int = 5, skip_unvoted: bool = False, quoted: bool = False
+) -> DataFrame:
     """Each category's k best products by positive mean weighted rating.
 
     Scores (one row per product) and category rows meet in a single inner
     join; a product's greatest title is taken per product before the join, so
     no window runs over a hot product.  Ranking keeps at most k rows per
-    category on each side of the shuffle.
+    category on each side of the shuffle.  ``quoted`` reads category names by their
+    quotes instead of splitting the list at commas.
     """
     scores = product_scores(review_lines, skip_unvoted)
-    rows = dumps.product_category_rows(dumps.parse_catalog_lines(catalog_lines))
+    catalog = dumps.parse_catalog_lines(catalog_lines)
+    rows = quoted_category_rows(catalog) if quoted else dumps.product_category_rows(catalog)
     titles = rows.groupBy("product_id").agg(F.max("title").alias("title"))
     entries = rows.where(F.col("category") != "").select("product_id", "category")
     candidates = (
@@ -391,6 +399,13 @@ def top_products_per_category_skip_unvoted(spark: SparkSession, sf_dir: str) ->
     )
 
 
+def catalog_lines_quoted_leaders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """As ``top_products_per_category`` with whole quoted names, so 'Bags, Cases' is one category."""
+    return category_leaders_from_dumps(
+        tables.review_lines(spark, sf_dir), tables.catalog_lines(spark, sf_dir), quoted=True
+    )
+
+
 def _compact_sql(col: str) -> str:
     return (
         f"regexp_replace(replace(replace(replace(replace({col}, '''', ''), chr(9), ''), ' ', ''), '&quot', ''), "
@@ -398,16 +413,16 @@ def _compact_sql(col: str) -> str:
     )
 
 
-def _leaders_sql(scores_sql: str) -> str:
+def _leaders_sql(scores_sql: str, rows_sql: str = _CATEGORY_ROWS_SQL) -> str:
     return f"""
 SELECT category, rank::INTEGER AS rank, {_compact_sql('product_id')} AS product_id,
        {_compact_sql('title')} AS title, score
 FROM (
   SELECT *, row_number() OVER (PARTITION BY category ORDER BY score DESC, product_id) AS rank
   FROM (SELECT DISTINCT c.category, c.product_id, t.title, s.score
-        FROM ({_CATEGORY_ROWS_SQL}) c
+        FROM ({rows_sql}) c
         JOIN ({scores_sql}) s ON s.product_id = c.product_id
-        JOIN (SELECT product_id, max(title) AS title FROM ({_CATEGORY_ROWS_SQL}) GROUP BY product_id) t
+        JOIN (SELECT product_id, max(title) AS title FROM ({rows_sql}) GROUP BY product_id) t
           ON t.product_id = c.product_id
         WHERE c.category <> ''))
 WHERE rank <= 5
@@ -416,6 +431,7 @@ WHERE rank <= 5
 
 TOP_PRODUCTS_PER_CATEGORY_SQL = _leaders_sql(PRODUCT_WEIGHTED_SCORES_SQL)
 TOP_PRODUCTS_PER_CATEGORY_SKIP_UNVOTED_SQL = _leaders_sql(PRODUCT_SCORES_SKIP_UNVOTED_SQL)
+CATALOG_LINES_QUOTED_LEADERS_SQL = _leaders_sql(PRODUCT_WEIGHTED_SCORES_SQL, CATALOG_CATEGORIES_QUOTED_SQL)
 
 # ---------------------------------------------------------------- price complaints
 

@@ -12,7 +12,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
     HashingTF,
     NGram,
     RegexTokenizer,
@@ -21,12 +20,14 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from critica.functions.text import DIGITS_PATTERN, is_blank, star_rating
 from critica.operators.iterate import settle
 from critica.operators.latest import current_reviews
+from critica.operators.ranking import top_k_per_group
+from critica.operators.sequence import global_row_numbers
 from critica.sources import tables
 
 HOLD_OUT = 5
@@ -45,7 +46,7 @@ def _text_features(input_col: str, buckets: int = 1 << 16, pair_buckets: int | N
         HashingTF(inputCol="_words", outputCol="_tf_words", numFeatures=buckets),
         HashingTF(inputCol="_pairs", outputCol="_tf_pairs", numFeatures=pair_buckets or buckets),
         VectorAssembler(inputCols=["_tf_words", "_tf_pairs"], outputCol="_tf"),
-        IDF(inputCol="_tf", outputCol="text_features", minDocFreq=2),
+        IDF(inputCol="_tf", outputCol="text_features"),
     ]
 
 
@@ -115,84 +116,106 @@ def helpfulness_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("review_id", F.coalesce("level_median", overall).alias("predicted_share"))
 
 
-def review_topic_clusters(spark: SparkSession, sf_dir: str, topics: int = 8) -> DataFrame:
+def review_topic_clusters(spark: SparkSession, sf_dir: str, topics: int = 8, buckets: int = 1 << 15) -> DataFrame:
     """Topics of review texts (LDA), each review's main topic and its product's.
 
-    The vocabulary is capped at the most frequent terms, which bounds the
-    model, not the data: every review is scored.  A product's main topic is the
-    one most of its reviews carry (ties to the lower topic number).
+    Words are hashed into ``buckets``, so every word counts and no vocabulary is
+    gathered.  A review without a word (stop words aside) has no topic.  A
+    product's main topic is the one most of its reviews carry (ties to the lower
+    number), and a topic is described by five words that are frequent in it and
+    rare elsewhere.
     """
     cur = current_reviews(tables.product_reviews(spark, sf_dir), ["product_id", "review_text"])
-    data = cur.where(~is_blank("review_text")).select("review_id", "product_id", "review_text")
-    stages = [
-        RegexTokenizer(inputCol="review_text", outputCol="_words", pattern=TOKEN_PATTERN, gaps=False, minTokenLength=3),
-        StopWordsRemover(inputCol="_words", outputCol="_terms"),
-        CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=5000, minDF=5),
-        LDA(k=topics, maxIter=20, optimizer="online", seed=7, topicDistributionCol="mix"),
-    ]
-    model = Pipeline(stages=stages).fit(data)
-    mix = vector_to_array("mix")
-    scored = model.transform(data).select(
-        "review_id",
-        "product_id",
-        (F.array_position(mix, F.array_max(mix)) - 1).cast("int").alias("topic"),
-        F.array_max(mix).alias("topic_weight"),
-    )
-    votes = scored.groupBy("product_id", "topic").agg(F.count(F.lit(1)).alias("n"))
-    main = (
-        votes.withColumn("_r", F.row_number().over(Window.partitionBy("product_id").orderBy(F.col("n").desc(), "topic")))
-        .where(F.col("_r") == 1)
-        .select("product_id", F.col("topic").alias("product_topic"))
+    words = Pipeline(
+        stages=[
+            RegexTokenizer(inputCol="text", outputCol="_words", pattern=TOKEN_PATTERN, gaps=False),
+            StopWordsRemover(inputCol="_words", outputCol="terms"),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets),
+        ]
     )
-    vocabulary = model.stages[2].vocabulary
-    described = model.stages[3].describeTopics(5).select(
-        F.col("topic").cast("int").alias("topic"),
-        F.transform("termIndices", lambda i: F.element_at(F.array(*[F.lit(w) for w in vocabulary]), i + 1)).alias(
-            "topic_terms"
-        ),
+    texts = cur.select("review_id", "product_id", F.coalesce("review_text", F.lit("")).alias("text"))
+    data = words.fit(texts).transform(texts).select("review_id", "product_id", "terms", "features").transform(settle)
+    worded = data.where(F.size("terms") > 0)
+    if worded.isEmpty():
+        scored = data.select("*", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("double").alias("topic_weight"))
+    else:
+        lda = LDA(k=topics, maxIter=20, optimizer="online", seed=7, topicDistributionCol="mix").fit(worded)
+        mix = vector_to_array("mix")
+        has_words = F.size("terms") > 0
+        scored = lda.transform(data).select(
+            "review_id",
+            "product_id",
+            "terms",
+            F.when(has_words, F.array_position(mix, F.array_max(mix)) - 1).cast("int").alias("topic"),
+            F.when(has_words, F.array_max(mix)).alias("topic_weight"),
+        )
+    scored = scored.transform(settle)
+
+    votes = scored.where(F.col("topic").isNotNull()).groupBy("product_id", "topic").agg(F.count(F.lit(1)).alias("n"))
+    main = top_k_per_group(votes, ["product_id"], [F.col("n").desc(), F.col("topic")], 1)
+    main = main.select("product_id", F.col("topic").alias("product_topic"))
+    described = topic_terms(scored)
+    return (
+        scored.join(main, "product_id", "left")
+        .join(F.broadcast(described), "topic", "left")
+        .select("review_id", "product_id", "topic", "topic_weight", "topic_terms", "product_topic")
     )
-    return scored.join(main, "product_id").join(described, "topic").select(
-        "review_id", "product_id", "topic", "topic_weight", "topic_terms", "product_topic"
-    )
-
 
-def _dense_ids(values: DataFrame, column: str, id_col: str) -> DataFrame:
-    """Number the distinct values of ``column`` 0..n-1 without collecting them.
 
-    ``zipWithIndex`` only brings per-partition counts to the driver.
-    """
-    distinct = values.select(column).distinct()
-    indexed = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], int(pair[1])))
-    return indexed.toDF([column, id_col])
+def topic_terms(scored: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` words that most mark each topic: frequent in its reviews and rare in others."""
+    uses = scored.where(F.col("topic").isNotNull()).select("topic", F.explode(F.array_distinct("terms")).alias("term"))
+    counts = uses.groupBy("topic", "term").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("term").agg(F.sum("n").alias("total"))
+    weighed = counts.join(totals, "term").withColumn("weight", F.col("n") * F.col("n") / F.col("total"))
+    best = top_k_per_group(weighed, ["topic"], [F.col("weight").desc(), F.col("term")], k)
+    ranked = F.array_sort(F.collect_list(F.struct("rank", "term")))
+    return best.groupBy("topic").agg(F.transform(ranked, lambda r: r["term"]).alias("topic_terms"))
 
 
-def product_recommendations(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
-    """Ten products per reviewer that they have not reviewed, from an ALS factorization.
+def recommend(reviews: DataFrame, k: int = 10, choice: int = 200) -> DataFrame:
+    """``k`` products per reviewer that they have not reviewed, the best predicted first.
 
-    Every reviewer gets ``k`` plus the most products any reviewer has rated
-    from the model, so after removing the ones already reviewed at least ``k``
-    unreviewed products always remain; the best ``k`` of those are kept.
+    ``reviews`` holds ``reviewer_id``, ``product_id`` and ``stars`` (null if unreadable).
+    Products are numbered by popularity.  A reviewer of n products chooses among the
+    n + ``choice`` most popular ones, so at least ``choice`` unreviewed ones remain
+    (or all there are), and the pairs to score grow with the reviews, not with
+    reviewers times products.  A factorization of the ratings orders the choice;
+    reviewers without a rating get the most popular products.
     """
-    cur = current_reviews(tables.product_reviews(spark, sf_dir), ["reviewer_id", "product_id", "rating"])
-    rated = (
-        cur.select("reviewer_id", "product_id", star_rating("rating").cast("float").alias("stars"))
-        .where(F.col("stars").isNotNull())
+    pairs = (
+        reviews.where(F.col("reviewer_id").isNotNull() & F.col("product_id").isNotNull())
         .groupBy("reviewer_id", "product_id")
         .agg(F.avg("stars").cast("float").alias("stars"))
     )
-    users = _dense_ids(rated, "reviewer_id", "user")
-    items = _dense_ids(rated, "product_id", "item")
-    matrix = rated.join(users, "reviewer_id").join(items, "product_id").transform(settle)
-    model = ALS(
-        userCol="user", itemCol="item", ratingCol="stars", rank=16, maxIter=10, regParam=0.1,
-        coldStartStrategy="drop", seed=11,
-    ).fit(matrix)
-    most_rated = matrix.groupBy("user").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(most_rated)).select("user", F.explode("recommendations").alias("r"))
-    candidates = recs.select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("predicted"))
-    unseen = candidates.join(matrix.select("user", "item"), ["user", "item"], "left_anti")
-    w = Window.partitionBy("user").orderBy(F.col("predicted").desc(), F.col("item"))
-    best = unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    popular = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("reviewers"))
+    items = global_row_numbers(popular, [F.col("reviewers").desc(), "product_id"], "item").select("product_id", "item")
+    activity = pairs.groupBy("reviewer_id").agg(F.count(F.lit(1)).alias("reviewed"))
+    users = global_row_numbers(activity, ["reviewer_id"], "user")
+    # Numbers must stay the same in every later step, so the numbered pairs and ids are saved.
+    items, users = items.transform(settle), users.transform(settle)
+    matrix = pairs.join(users, "reviewer_id").join(items, "product_id").select("user", "item", "stars").transform(settle)
+
+    reach = F.least(F.col("reviewed") + choice, F.lit(items.count())) - 1
+    offered = users.select("user", F.explode(F.sequence(F.lit(0).cast("bigint"), reach)).alias("item"))
+    unseen = offered.join(matrix.select("user", "item"), ["user", "item"], "left_anti")
+    rated = matrix.where(F.col("stars").isNotNull())
+    if rated.isEmpty():
+        scored = unseen.withColumn("predicted", F.lit(None).cast("float"))
+    else:
+        als = ALS(
+            userCol="user", itemCol="item", ratingCol="stars", rank=16, maxIter=10, regParam=0.1,
+            coldStartStrategy="nan", seed=11,
+        ).setPredictionCol("predicted")
+        scored = als.fit(rated).transform(unseen)
+    scored = scored.withColumn("predicted", F.when(~F.isnan("predicted"), F.col("predicted").cast("double")))
+    best = top_k_per_group(scored, ["user"], [F.col("predicted").desc_nulls_last(), F.col("item")], k)
     return best.join(users, "user").join(items, "item").select(
-        "reviewer_id", F.col("rank").cast("int").alias("rank"), "product_id", F.col("predicted").cast("double").alias("predicted_stars")
+        "reviewer_id", "rank", "product_id", F.col("predicted").alias("predicted_stars")
     )
+
+
+def product_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten products per reviewer that they have not reviewed, learned from all ratings."""
+    cur = current_reviews(tables.product_reviews(spark, sf_dir), ["reviewer_id", "product_id", "rating"])
+    return recommend(cur.select("reviewer_id", "product_id", star_rating("rating").alias("stars")))

@@ -27,6 +27,7 @@ from critica.functions.text import (
 from critica.operators.latest import current_reviews
 from critica.operators.ranking import top_k_per_group
 from critica.operators.sequence import bucketed_scan
+from critica.session import new_run_folder
 from critica.sources import tables
 
 
@@ -275,21 +276,33 @@ def reviewer_review_sessions(spark: SparkSession, sf_dir: str, gap_seconds: int
 
 
 def repeated_review_texts(spark: SparkSession, sf_dir: str, min_chars: int = 50) -> DataFrame:
-    """Normalized review texts (50+ characters) used by two or more reviewers."""
-    cur = _current(spark, sf_dir, "reviewer_id", "product_id", "review_text")
+    """Normalized review texts (50+ characters) used by two or more reviewers.
+
+    Texts are compared by a 256-bit hash, taken before anything is shuffled.  The
+    repeated ones are saved, and each gets its text back from one of its deliveries.
+    """
     normalized = F.btrim(F.regexp_replace(F.lower("review_text"), r"(?U)\s+", " "), F.lit(" "))
-    texts = cur.select("reviewer_id", "product_id", normalized.alias("normalized_text")).where(
-        F.char_length("normalized_text") >= min_chars
-    )
-    return (
-        texts.groupBy("normalized_text")
+    digest = F.when(F.char_length(normalized) >= min_chars, F.sha2(normalized, 256))
+    cur = _current(spark, sf_dir, "reviewer_id", "product_id", digest=digest).where(F.col("digest").isNotNull())
+    counts = (
+        cur.groupBy("digest")
         .agg(
+            F.min("review_id").alias("review_id"),
             F.count(F.lit(1)).alias("reviews"),
             F.count_distinct("reviewer_id").alias("reviewers"),
             F.count_distinct("product_id").alias("products"),
         )
         .where(F.col("reviewers") >= 2)
     )
+    # The size of a saved table is known, so Spark broadcasts it when it is small.
+    saved = new_run_folder(spark, "repeated_review_texts")
+    counts.write.parquet(saved)
+    texts = tables.product_reviews(spark, sf_dir).select("review_id", digest.alias("digest"), normalized.alias("normalized_text"))
+    return (
+        texts.join(spark.read.parquet(saved), ["review_id", "digest"])
+        .dropDuplicates(["digest"])
+        .select("normalized_text", "reviews", "reviewers", "products")
+    )
 
 
 def review_length_by_rating(spark: SparkSession, sf_dir: str) -> DataFrame:

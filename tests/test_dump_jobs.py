@@ -20,6 +20,8 @@ CASES = [
     (dump_jobs.product_category_rows, dump_jobs.PRODUCT_CATEGORY_ROWS_SQL),
     (dump_jobs.top_products_per_category, dump_jobs.TOP_PRODUCTS_PER_CATEGORY_SQL),
     (dump_jobs.top_products_per_category_skip_unvoted, dump_jobs.TOP_PRODUCTS_PER_CATEGORY_SKIP_UNVOTED_SQL),
+    (dump_jobs.catalog_lines_quoted_leaders, dump_jobs.CATALOG_LINES_QUOTED_LEADERS_SQL),
+    (dump_jobs.product_keyword_mentions_literal, dump_jobs.PRODUCT_KEYWORD_MENTIONS_LITERAL_SQL),
     (dump_jobs.most_called_expensive, dump_jobs.MOST_CALLED_EXPENSIVE_SQL),
     (stage_jobs.split_staged_feed, stage_jobs.SPLIT_STAGED_FEED_SQL),
     (stage_jobs.category_score_join, stage_jobs.CATEGORY_SCORE_JOIN_SQL),

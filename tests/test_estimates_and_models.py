@@ -167,3 +167,28 @@ def test_near_duplicates_against_all_pairs(spark):
     assert set(pairs) == {(1, 2), (1, 3), (2, 3)}
     assert pairs[(1, 3)] == 1.0
     assert abs(pairs[(1, 2)] - 35 / 41) < 1e-9
+
+
+def test_every_reviewer_gets_ten_unreviewed_products(spark, folder):
+    cur = _current(folder)
+    reviewed = set(zip(cur.reviewer_id, cur.product_id))
+    got = models.product_recommendations(spark, folder).toPandas()
+    assert not reviewed & set(zip(got.reviewer_id, got.product_id))
+    assert (got.groupby("reviewer_id")["rank"].apply(sorted).map(tuple) == tuple(range(1, 11))).all()
+    assert set(got.reviewer_id) == set(cur.reviewer_id.dropna())
+
+
+def test_recommendations_without_ratings_follow_popularity(spark):
+    reviews = [("a", "p1", None), ("a", "p2", None), ("b", "p1", None), ("c", "p3", None)]
+    frame = spark.createDataFrame(reviews, "reviewer_id string, product_id string, stars int")
+    got = sorted((r.reviewer_id, r["rank"], r.product_id) for r in models.recommend(frame, k=1).collect())
+    assert got == [("a", 1, "p3"), ("b", 1, "p2"), ("c", 1, "p1")]
+
+
+def test_topics_keep_every_review(spark, folder):
+    cur = _current(folder)
+    got = models.review_topic_clusters(spark, folder).toPandas().merge(cur[["review_id", "review_text"]], on="review_id")
+    assert len(got) == len(cur)
+    blank = got.review_text.fillna("").str.strip() == ""
+    assert got.topic[blank].isna().all() and got.topic[~blank].notna().mean() > 0.95
+    assert got[got.topic.notna()].topic_terms.map(len).eq(5).all()

@@ -6,8 +6,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from critica.operators.components import connected_components
+from critica.operators.ranking import running_top_k
 from critica.operators.sequence import global_row_numbers
 from critica.plans import catalog_stats, dump_jobs, graphs, review_stats
 from critica.session import new_run_folder
@@ -21,6 +23,20 @@ def test_long_chain_is_one_component(spark):
     assert found == {**{i: 0 for i in range(501)}, 900: 900, 901: 900}
 
 
+@pytest.mark.parametrize("block_size", [1, 3, 1000])
+def test_running_top_k_in_blocks(spark, block_size):
+    """Lists equal a plain loop over the groups in order, however they fall into blocks."""
+    rows = [(f"g{(i * 7) % 11:02d}", f"p{i % 23}", float((i * 31) % 17)) for i in range(60)] + [("g99", "p0", 0.0)]
+    frame = spark.createDataFrame(rows, "grp string, id string, score double")
+    order = [F.col("score").desc(), F.col("id")]
+    found = running_top_k(frame, "grp", order, 3, block_size=block_size).select("grp", "rank", "id", "score")
+    expected = []
+    for group in sorted({r[0] for r in rows}):
+        best = sorted({(-s, p) for g, p, s in rows if g <= group})[:3]
+        expected += [(group, rank, p, -s) for rank, (s, p) in enumerate(best, 1)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_products_sharing_reviewers(spark):
     edges = spark.createDataFrame(
         [("r1", "p1"), ("r1", "p2"), ("r2", "p2"), ("r2", "p3"), ("r3", "p9")], "reviewer_id string, product_id string"
