@@ -1,12 +1,13 @@
 """Keyed tables that absorb batches of versioned records.
 
 A keyed table keeps one row per key: the version that sorts first by the
-table's ``order``.  It is stored as numbered snapshots below one folder; a
-merge reads the newest complete snapshot, unions the batch, keeps the winner
-per key and writes the next snapshot.  A snapshot only counts once Spark has
-written its ``_SUCCESS`` marker, so a merge that dies half-way leaves the table
-as it was and simply runs again.  Because the winner rule is a total order,
-merging the same records again, or in other batches, gives the same table.
+table's ``order``.  A merge only appends the batch's own winners as a numbered
+delta, so its work follows the batch and not the table.  Reading picks the winner
+per key over the newest full copy and the deltas after it; ``compact`` writes such
+a full copy now and then.  A part only counts once Spark has written its
+``_SUCCESS`` marker, so a merge that dies half-way leaves the table as it was and
+simply runs again.  Because the winner rule is a total order, merging the same
+records again, or in other batches, gives the same table.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def keep_winners(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
 
 
 class KeyedTable:
-    """A folder of numbered snapshots holding one row per key."""
+    """A folder of numbered parts (``delta-…`` and ``full-…``) that add up to one row per key."""
 
     def __init__(
         self,
@@ -45,40 +46,36 @@ class KeyedTable:
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         return root.getFileSystem(conf), root, jvm
 
-    def _listed(self, complete_only: bool) -> list[int]:
+    def _parts(self) -> list[tuple[int, str, bool]]:
+        """Number, name and completeness of every part, oldest first."""
         fs, root, jvm = self._fs()
         if not fs.exists(root):
             return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if not complete_only or fs.exists(marker):
-                    found.append(int(name[1:]))
-        return sorted(found)
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        names = [n for n in names if n.startswith(("delta-", "full-"))]
+        path = jvm.org.apache.hadoop.fs.Path
+        return sorted((int(n.split("-")[1]), n, fs.exists(path(f"{self.path}/{n}/_SUCCESS"))) for n in names)
 
-    def versions(self) -> list[int]:
-        """Numbers of the complete snapshots, oldest first."""
-        return self._listed(complete_only=True)
-
-    def _snapshot(self, version: int) -> str:
-        return f"{self.path}/v{version:06d}"
+    def _write(self, rows: DataFrame, kind: str) -> int:
+        # A part that an interrupted write left without its marker keeps its number.
+        number = max((n for n, _, _ in self._parts()), default=0) + 1
+        rows.write.parquet(f"{self.path}/{kind}-{number:06d}")
+        return number
 
     def read(self) -> DataFrame | None:
-        versions = self.versions()
-        if not versions:
+        """The current table, or None before the first merge."""
+        names = [name for _, name, complete in self._parts() if complete]
+        full = max((i for i, name in enumerate(names) if name.startswith("full-")), default=0)
+        if not names:
             return None
-        return self.spark.read.parquet(self._snapshot(versions[-1]))
+        rows = self.spark.read.parquet(*[f"{self.path}/{name}" for name in names[full:]])
+        return keep_winners(rows, self.keys, self.order())
 
     def merge(self, batch: DataFrame) -> int:
-        """Fold ``batch`` into the table; returns the new snapshot number."""
+        """Fold ``batch`` into the table; returns the number of the new delta."""
+        return self._write(keep_winners(batch, self.keys, self.order()), "delta")
+
+    def compact(self) -> int | None:
+        """Write the current table as one full copy, from which later reads start."""
         current = self.read()
-        combined = batch if current is None else current.unionByName(batch)
-        merged = keep_winners(combined, self.keys, self.order())
-        # Skip past any snapshot an interrupted merge left without its marker;
-        # it is never read, and nothing here deletes it.
-        attempted = self._listed(complete_only=False)
-        number = (attempted[-1] + 1) if attempted else 1
-        merged.write.parquet(self._snapshot(number))
-        return number
+        return None if current is None else self._write(current, "full")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from critica.operators.components import connected_components
+from critica.operators.merge import KeyedTable
 from critica.operators.ranking import running_top_k
 from critica.operators.sequence import global_row_numbers
 from critica.plans import catalog_stats, dump_jobs, graphs, review_stats
@@ -96,3 +97,15 @@ def test_unvoted_reviews_do_not_count(spark):
 def test_exact_separator_keeps_empty_fields(spark):
     lines = spark.createDataFrame([("r|||p||||||0|||0|||PRICEY and inexpensive|||5",), ("short|||p",)], "line string")
     assert [tuple(r) for r in dump_jobs.keyword_mentions(lines, mode="literal").collect()] == [("p", 2)]
+
+
+def test_keyed_table_takes_batches_in_any_order(spark):
+    """An older batch after a newer one, a repeated batch and a full copy leave the newest rows."""
+    table = KeyedTable(spark, new_run_folder(spark, "keyed"), ["k"], lambda: [F.col("version").desc()])
+    batch = lambda *rows: spark.createDataFrame(rows, "k int, version int")
+    assert table.read() is None and table.compact() is None
+    newer, older = batch((1, 5), (2, 5), (2, 6)), batch((1, 3), (3, 1))
+    for step in (lambda: table.merge(newer), lambda: table.merge(older), table.compact, lambda: table.merge(older)):
+        step()
+    table.merge(batch((3, 2)))
+    assert sorted(map(tuple, table.read().collect())) == [(1, 5), (2, 6), (3, 2)]
