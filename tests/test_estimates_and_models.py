@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
+import regex
 
-from critica.plans import estimates, graphs, models, similarity
+from critica.plans import estimates, graphs, models, review_stats, similarity
 from tests.compare import duckdb_result
 from tests.conftest import data_root
 
@@ -45,6 +46,20 @@ def test_heavy_hitters(spark, folder):
     assert ((got.est_reviews - counts[got.index]).abs() <= 0.001 * len(cur)).all()
 
 
+def test_top_words_match_plain_count(spark, folder):
+    cur = _current(folder)
+    counts = defaultdict(Counter)
+    for stars, text in zip(cur.rating, cur.review_text.fillna("")):
+        if stars in ("1", "2", "3", "4", "5"):
+            counts[int(stars)].update({w for w in regex.findall(r"[\p{L}\p{Nd}]+", text.lower()) if len(w) >= 3})
+    expected = [
+        (stars, rank, word, n)
+        for stars, words in sorted(counts.items())
+        for rank, (word, n) in enumerate(sorted(words.items(), key=lambda c: (-c[1], c[0]))[:20], 1)
+    ]
+    assert sorted(map(tuple, review_stats.top_words_by_rating(spark, folder).collect())) == expected
+
+
 def test_sampled_share_within_error(spark, folder):
     cur = _current(folder)
     cur["month"] = pd.to_datetime(cur.review_time, unit="s").dt.to_period("M").dt.start_time.dt.date
