@@ -7,8 +7,11 @@ q-grams are counted in overlapping diagonal bands, wide enough for every such
 passage to fit in one band whole.  Only bands that reach the count are aligned
 with the item, inside the band.
 
-Items and texts are compared as UTF-8 bytes with A-Z lower-cased and every white
-space character read as a space, so an edit is a changed, missing or extra byte.
+Items and texts are compared as UTF-8 bytes without letter case and with every
+ASCII white space character read as a space, so an edit is a changed, missing or
+extra byte.  Folding case keeps the length of every character, so that places in the
+folded text are places in the text; the few letters whose other case takes more or
+fewer bytes stay as they are.
 """
 
 from __future__ import annotations
@@ -27,9 +30,44 @@ Q = 8
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[ord("A") : ord("Z") + 1] += 32
 FOLD[SPACE] = 32
+CASED = 1 << 17  # no letter from here on has a case
 TABLE_BITS = 22
 
 
+def _fold_character(char: str) -> bytes:
+    own = char.encode()
+    return next((f for f in (char.casefold().encode(), char.lower().encode()) if len(f) == len(own)), own)
+
+
+@cache
+def _case_changes() -> np.ndarray:
+    """For each code point above ASCII, the bits that folding flips in its UTF-8 bytes."""
+    changes = np.zeros((CASED, 4), np.uint8)
+    for code in range(128, CASED):
+        char = chr(code)
+        if char.casefold() != char:
+            own, folded = char.encode(), _fold_character(char)
+            changes[code, : len(own)] = np.bitwise_xor(np.frombuffer(own, np.uint8), np.frombuffer(folded, np.uint8))
+    return changes
+
+
+def fold_case(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with letters in lower case and white space as spaces, all at their old places."""
+    out = FOLD[data]
+    leads = np.flatnonzero(data >= 0xC0)
+    for size, least, end in ((2, 0xC0, 0xE0), (3, 0xE0, 0xF0), (4, 0xF0, 0xF8)):
+        at = leads[(data[leads] >= least) & (data[leads] < end) & (leads + size <= len(data))]
+        code = data[at].astype(np.int64) - least
+        for step in range(1, size):
+            code = code << 6 | data[at + step] & 0x3F
+        flips = _case_changes()[np.where(code < CASED, code, 0)]
+        cased = flips.any(axis=1)
+        at, flips = at[cased], flips[cased]
+        for step in range(size):
+            out[at + step] ^= flips[:, step]
+    return out
+
+
 def qgrams(data: np.ndarray) -> np.ndarray:
     """The ``Q`` bytes from each place on, as one number."""
     out = np.empty(max(0, len(data) - Q + 1), "<u8")
@@ -47,7 +85,7 @@ class ItemIndex:
     """The q-grams of a block of benchmark items."""
 
     def __init__(self, items: tuple[tuple[int, str], ...], max_edits: float):
-        folded = [(i, FOLD[np.frombuffer(t.encode(), np.uint8)]) for i, t in items]
+        folded = [(i, fold_case(np.frombuffer(t.encode(), np.uint8))) for i, t in items]
         folded = [(i, t) for i, t in folded if len(t) >= Q]
         self.ids = [i for i, _ in folded]
         self.texts = [t for _, t in folded]
@@ -126,7 +164,7 @@ def _matches(index: ItemIndex, data: np.ndarray, offsets: np.ndarray) -> list[tu
     found: list[tuple[int, int, int, int, int]] = []
     if not index.ids or len(data) < Q:
         return found
-    folded = FOLD[data]
+    folded = fold_case(data)
     for row, item, diagonal in index.candidates(folded, offsets).tolist():
         text = folded[offsets[row] : offsets[row + 1]]
         limit = int(index.edits[item])

@@ -145,6 +145,22 @@ def test_benchmark_items_are_found_with_few_edits(spark, docs):
     assert decontaminate.find_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_accented_items_are_found_in_capitals(spark):
+    items = ["Où étaient déjà passés les élèves fâchés après leur été à Orléans, près des forêts ?",
+             "Größere Bäche fließen über müde Hügel, während süße Äpfel für Jäger überall blühen.",
+             "Съешь же ещё этих мягких французских булок, да выпей чаю.", "Điều này rất dễ hiểu đối với những người ở đây."]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    table = spark.createDataFrame([(i, f"É€ {t.upper()} x") for i, t in enumerate(items)], "doc_id long, text string")
+    found = {tuple(r) for r in decontaminate.find_items(table, benchmark).collect()}
+    assert found == {(i, i, 6, 6 + len(t.encode()), 0) for i, t in enumerate(items)}
+
+
+def test_folding_keeps_places():
+    text = "ÀÉÖ×ÞßŸſİ\u212a Σς Ж Ế Ａ 𐐀 中 😀\t" + chr(0x10FFFF)
+    folded = decontaminate.fold_case(np.frombuffer(text.encode(), np.uint8)).tobytes().decode()
+    assert folded == "àéö×þssÿſİ\u212a σσ ж ế ａ 𐐨 中 😀 " + chr(0x10FFFF)
+
+
 def test_values_survive_coding():
     values = np.array([0, 1, 255, 256, 65535, 65536, 2**24, 2**32 - 1, 7], np.uint32)
     for n in range(len(values) + 1):
