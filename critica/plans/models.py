@@ -7,6 +7,8 @@ weighted by IDF; fitting and scoring run on the executors.  Reviews whose
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
@@ -19,7 +21,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,42 +175,62 @@ def topic_terms(scored: DataFrame, k: int = 5) -> DataFrame:
     return best.groupBy("topic").agg(F.transform(ranked, lambda r: r["term"]).alias("topic_terms"))
 
 
-def recommend(reviews: DataFrame, k: int = 10, choice: int = 200) -> DataFrame:
+def _best_predicted(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
+    """``user``, ``item`` and ``predicted``: of all rated products, enough to hold each user's ``k`` best unreviewed ones.
+
+    A user of n reviewed products needs their n + ``k`` best.  Users are scored in groups
+    whose n lies between the same powers of two, so the rows kept grow with the reviews.
+    """
+    grouped = users.withColumn("size", F.length(F.bin("reviewed")))
+    sizes = [r["size"] for r in grouped.select("size").distinct().orderBy("size").collect()]  # at most 64
+    found = [model.recommendForUserSubset(grouped.where(F.col("size") == n), k + (1 << n) - 1) for n in sizes]
+    return reduce(DataFrame.union, found).select("user", F.inline("recommendations")).toDF("user", "item", "predicted")
+
+
+def _most_popular(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """Like ``_best_predicted`` without a prediction: the first n + ``k`` of ``items`` for a user of n reviewed products."""
+    places = global_row_numbers(items, ["item"], "place").select("place", "item")
+    offered = users.select("user", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("reviewed") + k - 1)).alias("place"))
+    return offered.join(places, "place").select("user", "item", F.lit(None).cast("float").alias("predicted"))
+
+
+def recommend(reviews: DataFrame, k: int = 10) -> DataFrame:
     """``k`` products per reviewer that they have not reviewed, the best predicted first.
 
     ``reviews`` holds ``reviewer_id``, ``product_id`` and ``stars`` (null if unreadable).
-    Products are numbered by popularity.  A reviewer of n products chooses among the
-    n + ``choice`` most popular ones, so at least ``choice`` unreviewed ones remain
-    (or all there are), and the pairs to score grow with the reviews, not with
-    reviewers times products.  A factorization of the ratings orders the choice;
-    reviewers without a rating get the most popular products.
+    A factorization of the ratings scores every reviewer against every rated product.
+    What it cannot score follows by popularity: products without a rating, where a
+    reviewer has fewer than ``k`` others left, and all products for reviewers without one.
     """
     pairs = (
         reviews.where(F.col("reviewer_id").isNotNull() & F.col("product_id").isNotNull())
         .groupBy("reviewer_id", "product_id")
         .agg(F.avg("stars").cast("float").alias("stars"))
     )
-    popular = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("reviewers"))
-    items = global_row_numbers(popular, [F.col("reviewers").desc(), "product_id"], "item").select("product_id", "item")
-    activity = pairs.groupBy("reviewer_id").agg(F.count(F.lit(1)).alias("reviewed"))
+    popular = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("reviewers"), F.count("stars").alias("ratings"))
+    items = global_row_numbers(popular, [F.col("reviewers").desc(), "product_id"], "item").select("product_id", "item", "ratings")
+    activity = pairs.groupBy("reviewer_id").agg(F.count(F.lit(1)).alias("reviewed"), F.count("stars").alias("ratings"))
     users = global_row_numbers(activity, ["reviewer_id"], "user")
     # Numbers must stay the same in every later step, so the numbered pairs and ids are saved.
     items, users = items.transform(settle), users.transform(settle)
-    matrix = pairs.join(users, "reviewer_id").join(items, "product_id").select("user", "item", "stars").transform(settle)
+    matrix = (
+        pairs.join(users.select("reviewer_id", "user"), "reviewer_id")
+        .join(items.select("product_id", "item"), "product_id")
+        .select("user", "item", "stars")
+        .transform(settle)
+    )
 
-    reach = F.least(F.col("reviewed") + choice, F.lit(items.count())) - 1
-    offered = users.select("user", F.explode(F.sequence(F.lit(0).cast("bigint"), reach)).alias("item"))
+    raters, rated_items = users.where("ratings > 0"), items.where("ratings > 0").count()
+    offered = _most_popular(users.where("ratings = 0"), items, k)
+    if rated_items:
+        als = ALS(userCol="user", itemCol="item", ratingCol="stars", rank=16, maxIter=10, regParam=0.1, seed=11)
+        model = als.fit(matrix.where(F.col("stars").isNotNull()))
+        short = raters.where(F.col("reviewed") + k > rated_items)
+        offered = (
+            offered.union(_best_predicted(model, raters, k)).union(_most_popular(short, items.where("ratings = 0"), k))
+        )
     unseen = offered.join(matrix.select("user", "item"), ["user", "item"], "left_anti")
-    rated = matrix.where(F.col("stars").isNotNull())
-    if rated.isEmpty():
-        scored = unseen.withColumn("predicted", F.lit(None).cast("float"))
-    else:
-        als = ALS(
-            userCol="user", itemCol="item", ratingCol="stars", rank=16, maxIter=10, regParam=0.1,
-            coldStartStrategy="nan", seed=11,
-        ).setPredictionCol("predicted")
-        scored = als.fit(rated).transform(unseen)
-    scored = scored.withColumn("predicted", F.when(~F.isnan("predicted"), F.col("predicted").cast("double")))
+    scored = unseen.withColumn("predicted", F.col("predicted").cast("double"))
     best = top_k_per_group(scored, ["user"], [F.col("predicted").desc_nulls_last(), F.col("item")], k)
     return best.join(users, "user").join(items, "item").select(
         "reviewer_id", "rank", "product_id", F.col("predicted").alias("predicted_stars")

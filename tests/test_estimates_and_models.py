@@ -200,6 +200,26 @@ def test_recommendations_without_ratings_follow_popularity(spark):
     assert got == [("a", 1, "p3"), ("b", 1, "p2"), ("c", 1, "p1")]
 
 
+def test_unpopular_products_are_recommended(spark):
+    # Made-up ratings: reviewers like either even or odd products; one product has a single review.
+    rows = [(f"r{u:02}", f"p{i:03}", 5 if i % 2 == u % 2 else 1) for u in range(24) for i in range(320) if (i * 7 + u * 5) % 12 < 8]
+    rows = [r for r in rows if r[0] != "r00"] + [("r00", f"p{i:03}", 5 if i % 2 == 0 else 1) for i in range(6)]
+    rows += [("r02", "rare", 5), ("r00", "unrated", None)]
+    frame = spark.createDataFrame(rows, "reviewer_id string, product_id string, stars int")
+    got = models.recommend(frame, k=400).where("reviewer_id = 'r00'").toPandas().set_index("product_id")
+    assert set(got.index) == {r[1] for r in rows} - {r[1] for r in rows if r[0] == "r00"}
+    assert got.predicted_stars.notna().all()
+    first = models.recommend(frame, k=3).where("reviewer_id = 'r00'").toPandas()
+    assert sorted(first.predicted_stars) == sorted(got.predicted_stars.nlargest(3))
+
+
+def test_unrated_products_fill_up_recommendations(spark):
+    reviews = [("a", "p1", 5), ("a", "p2", None), ("b", "p1", 3), ("b", "p3", 4), ("c", "p4", None), ("d", "p4", None)]
+    frame = spark.createDataFrame(reviews, "reviewer_id string, product_id string, stars int")
+    got = sorted((r.reviewer_id, r["rank"], r.product_id) for r in models.recommend(frame, k=2).collect())
+    assert got == [("a", 1, "p3"), ("a", 2, "p4"), ("b", 1, "p4"), ("b", 2, "p2"), ("c", 1, "p1"), ("c", 2, "p2"), ("d", 1, "p1"), ("d", 2, "p2")]
+
+
 def test_topics_keep_every_review(spark, folder):
     cur = _current(folder)
     got = models.review_topic_clusters(spark, folder).toPandas().merge(cur[["review_id", "review_text"]], on="review_id")
