@@ -3,14 +3,18 @@
 Fixed rules reject texts that are too short or mostly repeat themselves.  Further
 rules compare a ratio with a cutoff that labelled documents choose, separately in
 each stratum (by default each language).  Every rule has a fixed list of cutoffs,
-from lenient to strict.  A cutoff is certified if an exact binomial bound shows
-that it rejects at most the allowed share of good documents.  Testing stops at the
-first cutoff that fails, so the tests of one list need no correction; the error
-rate is divided by the number of rules and strata, and the allowed share by the
-number of rules.  With the chosen confidence, all certified rules together then
-reject at most ``max_false_rejection`` of the good documents of every stratum.
-Among its certified cutoffs a rule takes the one that best separates bad from good
-labelled documents; it stays off if none does.
+from lenient to strict.
+
+The bad labelled documents and a fifth of the good ones (about 30 at least, to know what
+good documents look like) put the cutoffs of all rules in one sequence, in which ever more documents are rejected: first those steps that
+catch many bad documents and few good ones.  The other good documents test it.  A
+step is certified if an exact binomial bound shows that all rules up to it together
+reject at most the allowed share of good documents.  Testing stops at the first step
+that fails, and the tested documents had no part in the order, so the tests of one
+stratum need no correction; the error rate is divided by the number of strata.  With
+the chosen confidence, the rules then reject at most ``max_false_rejection`` of the
+good documents of every stratum.  Among the certified steps the one that best
+separates bad from good labelled documents is taken; all rules stay off if none does.
 """
 
 from __future__ import annotations
@@ -35,6 +39,11 @@ RULES = {
     "short_words": ("word_chars", -1, (-1.2, -1.5, -2.0, -2.5, -3.0, -3.5, -4.0)),
 }
 
+# Good documents are dealt into parts; the first parts order the cutoffs and the others test them.
+PARTS = 20
+ORDERING_SHARE = 0.2
+ORDERING_LEAST = 30
+
 
 def binomial_tail(successes: int, trials: int, chance: float) -> float:
     """Exact probability of at most ``successes`` in ``trials``."""
@@ -50,44 +59,70 @@ def _ratio(name: str) -> Column:
     return F.col(column) * F.lit(float(sign)) / F.greatest("n_words", F.lit(1))
 
 
+def order_cutoffs(exceeded: np.ndarray, bad: np.ndarray, good: np.ndarray) -> list[tuple[int, int]]:
+    """Steps ``(rule, number of its cutoffs in use)``, each adding to what the ones before reject.
+
+    ``exceeded`` has a row per kind of document and a column per rule: how many of the
+    rule's cutoffs it exceeds.  ``bad`` and ``good`` count the documents of each kind.
+    """
+    lengths = [len(cuts) for _, _, cuts in RULES.values()]
+    used, steps, left = [0] * len(lengths), [], np.ones(len(exceeded), bool)
+    while True:
+        best, chosen = 0.0, None
+        for rule, length in enumerate(lengths):
+            for count in range(used[rule] + 1, length + 1):
+                over = left & (exceeded[:, rule] > length - count)  # the strictest are exceeded first
+                worth = bad[over].sum() / (1 + good[over].sum())
+                if worth > best:
+                    best, chosen = worth, (rule, count)
+        if chosen is None:
+            return steps
+        rule, count = chosen
+        steps += [(rule, n) for n in range(used[rule] + 1, count + 1)]
+        used[rule] = count
+        left &= exceeded[:, rule] <= lengths[rule] - count
+
+
 def choose_cutoffs(
     stats: DataFrame, labels: DataFrame, stratum: str, max_false_rejection: float, error_rate: float
 ) -> DataFrame:
     """Rows ``(stratum, rule, cutoff)`` for the rules that are on.
 
     ``stats`` are the documents that passed the fixed rules.  Only counts per
-    stratum, rule and cutoff are gathered.
+    stratum and combination of exceeded cutoffs are gathered.
     """
-    passed = [
-        F.struct(F.lit(name).alias("rule"), sum(F.when(_ratio(name) > c, 1).otherwise(0) for c in cuts).alias("exceeded"))
-        for name, (_, _, cuts) in RULES.items()
-    ]
+    names = list(RULES)
+    passed = [sum(F.when(_ratio(name) > c, 1).otherwise(0) for c in RULES[name][2]).alias(name) for name in names]
     marked = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("good"))
     counts = settle(
         stats.join(marked, "doc_id")
-        .select(F.col(stratum).alias("stratum"), "good", F.inline(F.array(*passed)))
-        .groupBy("stratum", "rule", "exceeded")
+        .select(F.col(stratum).alias("stratum"), "good", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part"), *passed)
+        .groupBy("stratum", "part", *names)
         .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
     )
     strata = counts.select("stratum").distinct().count()
 
     def certify(rows: pd.DataFrame) -> pd.DataFrame:
-        name = rows["rule"].iloc[0]
-        cuts = RULES[name][2]
-        best, chosen = 0.0, None
-        for index, cutoff in enumerate(cuts):
-            over = rows[rows["exceeded"] >= len(cuts) - index]  # the strictest are exceeded first
-            good, bad = int(over["good"].sum()), int(over["bad"].sum())
-            chance = binomial_tail(good, int(rows["good"].sum()), max_false_rejection / len(RULES))
-            if chance > error_rate / (len(RULES) * strata):
+        exceeded = rows[names].to_numpy()
+        bad, good = rows["bad"].to_numpy(), rows["good"].to_numpy()
+        share = max(ORDERING_SHARE, ORDERING_LEAST / max(1, good.sum()))
+        ordering = np.where(rows["part"] < math.ceil(PARTS * share), good, 0)
+        tested = good - ordering
+        rejected, used = np.zeros(len(rows), bool), {}
+        best, chosen = 0.0, {}
+        for rule, count in order_cutoffs(exceeded, bad, ordering):
+            cuts = RULES[names[rule]][2]
+            rejected |= exceeded[:, rule] > len(cuts) - count
+            used[names[rule]] = cuts[count - 1]
+            if binomial_tail(int(tested[rejected].sum()), int(tested.sum()), max_false_rejection) > error_rate / strata:
                 break
-            gain = bad / max(1, rows["bad"].sum()) - good / max(1, rows["good"].sum())
+            gain = bad[rejected].sum() / max(1, bad.sum()) - good[rejected].sum() / max(1, good.sum())
             if gain > best:
-                best, chosen = gain, cutoff
-        found = [] if chosen is None else [(rows["stratum"].iloc[0], name, chosen)]
+                best, chosen = gain, dict(used)
+        found = [(rows["stratum"].iloc[0], name, cutoff) for name, cutoff in chosen.items()]
         return pd.DataFrame(found, columns=["stratum", "rule", "cutoff"])
 
-    return counts.groupBy("stratum", "rule").applyInPandas(certify, "stratum string, rule string, cutoff double")
+    return counts.groupBy("stratum").applyInPandas(certify, "stratum string, rule string, cutoff double")
 
 
 def judge_documents(

@@ -125,6 +125,15 @@ def test_cutoffs_reject_symbols_only_with_enough_labels(spark):
     assert {r.doc_id for r in judged(600).collect()} == {10_000 + i for i in range(60)}
 
 
+def test_a_few_hundred_labels_switch_a_rule_on(spark):
+    # Made-up documents: the bad ones have two symbols after each word.
+    texts = [(i, prose(i, 60), "de") for i in range(350)] + [(1000 + i, prose(i, 60).replace(" ", "## "), "de") for i in range(40)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    labels = table.select("doc_id", (F.col("doc_id") < 1000).cast("int").alias("quality"))
+    judged = quality_rules.judge_documents(table, labels).where("not kept and not base_failed")
+    assert {r.doc_id for r in judged.collect()} == {1000 + i for i in range(40)}
+
+
 def test_binomial_tail_is_exact():
     assert quality_rules.binomial_tail(1, 3, 0.25) == pytest.approx(0.75**3 + 3 * 0.25 * 0.75**2)
     assert quality_rules.binomial_tail(3, 3, 0.25) == 1
