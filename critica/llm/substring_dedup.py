@@ -11,10 +11,11 @@ same one) makes its words a duplicate.
    most text out of the next step.
 2. The remaining stretches are looked up in the index, which is cut in blocks by
    hash, and learn their earliest place.
-3. Each document is parsed greedily: a factor follows its source for as long as it
-   goes on.  Where it ends, the stretches across the boundary have been looked up on
-   their own, and the next factor starts with the first of them that has a source.
-   All factors hold at least ``window`` words and are the duplicate spans.
+3. Factors are merged from these lookups: stretches that follow each other in the text
+   and in their earliest places make one factor.  It ends where the earliest place of
+   the next stretch lies elsewhere, even if its own source goes on, so factors are not
+   always the longest matches.  Together they cover exactly the duplicate words.
+   All factors hold at least ``window`` words.
 
 A text that equals an earlier one is a single factor and skips these steps.  Tasks settle the repeats among their own texts before anything is shuffled.  A
 passage in very many documents sends one row per task to its block, not one per copy.
