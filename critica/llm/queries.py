@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from critica.llm import (
     decontaminate,
+    importance,
     language_id,
     mixing,
     quality_model,
@@ -99,3 +100,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs, held = read(spark, folder, "documents"), held_out(4, 2)
     model = language_id.train_language_model(docs.where(~held))
     return language_id.identify_languages(docs, model).select("doc_id", held.alias("held_out"), "lang_pred", "score")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return importance.resample_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
