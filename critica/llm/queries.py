@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from critica.llm import (
+    byte_repeats,
     decontaminate,
     importance,
     language_id,
@@ -104,3 +105,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     return importance.resample_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    return byte_repeats.count_spans(byte_repeats.remove_repeated_bytes(read(spark, folder, "documents")))
