@@ -1,6 +1,6 @@
 """Remove long byte strings that occur more than once in the corpus, wherever they start.
 
-Every window of ``window`` bytes holds grams of half its size.  The least gram by hash is
+Every window of ``window`` bytes holds grams of a quarter of its size.  The least gram by hash is
 its anchor, so equal windows have the same anchor at the same place, and consecutive windows
 mostly share one.  The stretch of text that such a run of windows covers is one row:
 
@@ -69,7 +69,7 @@ def find_stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[
 
     The first hash names the anchor, the second the whole stretch and the anchor's place in it.
     """
-    gram = window // 2
+    gram = window // 4
     text = np.flatnonzero(np.diff(offsets) >= window)
     if not len(text):
         return (np.empty(0, np.int64),) * 4 + (np.empty(0, np.uint64),) * 2
@@ -207,7 +207,7 @@ def repeated_windows(
 
     ``anchors`` tells where in its stretch the group's common gram begins.
     """
-    gram, sizes = window // 2, np.array([len(s) for s in stretches])
+    gram, sizes = window // 4, np.array([len(s) for s in stretches])
     right, right_common = _classes([s[a + gram :] for s, a in zip(stretches, anchors.tolist())], groups)
     left, left_common = _classes([s[:a][::-1] for s, a in zip(stretches, anchors.tolist())], groups)
     found = np.zeros((window - gram + 2, len(stretches)), bool)
