@@ -21,6 +21,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,8 @@ def _single_spaces(text: str) -> bool:
     """Whether all white space is single spaces and line ends, each followed by something else."""
     runs = any(pair in text for pair in ("  ", " \n", "\n ", "\n\n")) or text.endswith((" ", "\n"))
     return not runs and not any(c in text for c in OTHER_SPACES)
+
+
 # Lengths of the four values that a control byte describes, two bits each.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
@@ -71,7 +74,7 @@ class WordEncoder:
     A byte-level pre-tokenizer never joins a character to white space after it, so
     texts can be cut before any white space that follows a word, and each part
     encoded alone.  Texts with white space in a row, and tokenizers of other kinds, are
-    encoded whole.
+    encoded whole.  Frequent words turn up early, so the first quarter stays when the cache is full.
     """
 
     def __init__(self, path: str, cache_size: int = 1 << 20):
@@ -114,7 +117,7 @@ class WordEncoder:
         if not self.by_word:
             return self._whole(texts)
         if len(self.known) > self.cache_size:
-            self.known = {}
+            self.known = dict(islice(self.known.items(), self.cache_size // 4))
         # A part starts with a line end or, left out here, a space. A text's first part has neither.
         parts = [t.replace("\n", " \n").split(" ") for t in texts]
         plain = [_single_spaces(t) for t in texts]
@@ -136,20 +139,26 @@ def _encoder(path: str) -> WordEncoder:
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id``, the ``width`` of an id in bytes, and ``ids``, the token ids with ``end_id`` last.
 
-    A null text counts as empty.
+    A null text counts as empty.  Each task ends with a row that has only ``counts``: how often each
+    id occurs in its texts, as 64-bit numbers.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(tokenizer_path), np.array([end_id], _encoder(tokenizer_path).kind).tobytes()
+        names, total = ["doc_id", "width", "ids", "counts"], np.zeros(max(len(encoder.sizes), end_id + 1), np.int64)
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
                 texts = part.column(1).fill_null("").to_pylist()
                 ids = [x + end for x in encoder.encode(texts)]
+                total += np.bincount(np.frombuffer(b"".join(ids), encoder.kind), minlength=len(total))
                 width = pa.array([len(end)] * len(ids), pa.int32())
-                yield pa.RecordBatch.from_arrays([part.column(0), width, pa.array(ids, pa.binary())], ["doc_id", "width", "ids"])
+                columns = [part.column(0), width, pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names)
+        types = (pa.int64(), pa.int32(), pa.binary())
+        yield pa.RecordBatch.from_arrays([*(pa.nulls(1, t) for t in types), pa.array([total.tobytes()], pa.binary())], names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, width int, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, width int, ids binary, counts binary")
 
 
 def frequency_order(tokens: DataFrame) -> np.ndarray:
@@ -158,17 +167,16 @@ def frequency_order(tokens: DataFrame) -> np.ndarray:
     One number per id of the vocabulary reaches the driver.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for width, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), f"<u{width}"), minlength=len(total))
-                own[: len(total)] += total
-                total = own
+            for own in batch.column(0):
+                total = np.frombuffer(own.as_buffer(), np.int64) + (total if len(total) else 0)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    counts = tokens.select("width", "ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    per_task = tokens.select("counts").where("counts is not null")
+    counts = per_task.mapInArrow(add, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     rows = counts.toPandas().sort_values(["n", "id"], ascending=[False, True])
     return rows["id"].to_numpy(np.uint32)
 
@@ -244,8 +252,8 @@ def write_token_files(
     """
     spark, kept = docs.sparkSession, f"{folder.rstrip('/')}-ids"  # ids before they are ranked
     tokenize(docs, tokenizer_path, end_id).write.option("compression", "zstd").parquet(kept)
-    tokens = spark.read.parquet(kept)
-    order = frequency_order(tokens)
+    order = frequency_order(spark.read.parquet(kept))
+    tokens = spark.read.parquet(kept).where("ids is not null")
     rank = np.zeros(int(order.max(initial=0)) + 1, np.uint32)
     rank[order] = np.arange(len(order))
     total = tokens.agg(F.coalesce(F.sum((F.octet_length("ids") / F.col("width")).cast("long")), F.lit(0))).first()[0]
