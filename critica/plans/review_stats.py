@@ -180,21 +180,24 @@ def product_running_rating(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def review_bursts(spark: SparkSession, sf_dir: str, min_reviews: int = 10, factor: float = 5.0) -> DataFrame:
-    """Product-days whose reviews reach 10 and 5x the mean of the 28 days before.
+def burst_days(reviews: DataFrame, min_reviews: int = 10, factor: float = 5.0) -> DataFrame:
+    """Product-days (``day_number``) whose reviews reach 10 and 5x the mean of the 28 days before.
 
     Reviews are first counted per product and day; the trailing window then
     runs over that small table (one row per product-day).
     """
-    cur = _current(spark, sf_dir, "product_id", "review_time")
-    daily = cur.groupBy("product_id", utc_day_number("review_time").alias("day_number")).agg(
-        F.count(F.lit(1)).alias("review_count")
-    )
+    daily = reviews.groupBy("product_id", "day_number").agg(F.count(F.lit(1)).alias("review_count"))
     w = Window.partitionBy("product_id").orderBy("day_number").rangeBetween(-28, -1)
     trailing = daily.withColumn("trailing_mean", F.coalesce(F.sum("review_count").over(w), F.lit(0)) / 28.0)
     return trailing.where(
         (F.col("review_count") >= min_reviews) & (F.col("review_count") >= factor * F.col("trailing_mean"))
-    ).select(
+    )
+
+
+def review_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Product-days with a sudden crowd of reviews, compared with the four weeks before."""
+    cur = _current(spark, sf_dir, "product_id", "review_time")
+    return burst_days(cur.withColumn("day_number", utc_day_number("review_time"))).select(
         "product_id",
         F.date_from_unix_date(F.col("day_number").cast("int")).alias("day"),
         "review_count",
