@@ -95,37 +95,79 @@ class ItemIndex:
         self.needed = self.sizes - Q + 1 - self.edits * Q
         codes = np.concatenate([qgrams(t) for t in self.texts]) if folded else np.empty(0, np.uint64)
         item = np.repeat(np.arange(len(self.sizes)), self.sizes - Q + 1)
-        place = np.concatenate([np.arange(n - Q + 1) for n in self.sizes]) if folded else item
+        self.begins = np.cumsum(self.sizes - Q + 1) - (self.sizes - Q + 1)
         order = np.argsort(codes, kind="stable")
-        self.item, self.place = item[order], place[order]
-        self.codes, self.first, self.count = np.unique(codes[order], return_index=True, return_counts=True)
+        self.item = item[order]
+        self.codes, self.code, self.count = np.unique(codes, return_inverse=True, return_counts=True)
+        self.first = np.cumsum(self.count) - self.count
         self.table = np.zeros(1 << TABLE_BITS, bool)
         self.table[_slot(self.codes)] = True
 
     def candidates(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Rows ``(text, item, first diagonal of the band)`` that hold enough shared q-grams."""
+        """Rows ``(text, item, first diagonal of the band)`` that hold enough shared q-grams.
+
+        A q-gram's items are looked up once for each text that has it, however often it does.  Places are
+        compared only for items of which the text has enough q-grams at all.
+        """
         codes = qgrams(data)
         at = np.flatnonzero(self.table[_slot(codes)])
         found = np.searchsorted(self.codes, codes[at])
         same = self.codes[np.minimum(found, len(self.codes) - 1)] == codes[at]
         at, found = at[same], found[same]
-        counts = self.count[found]
-        hit = np.repeat(np.arange(len(at)), counts)
-        entry = np.repeat(self.first[found], counts) + np.arange(len(hit)) - np.repeat(np.cumsum(counts) - counts, counts)
-        item = self.item[entry]
-        text = np.searchsorted(offsets, at[hit], "right") - 1
-        both = text * len(self.ids) + item
-        enough = np.bincount(both)[both] >= self.needed[item]  # too few in the whole text drops most at once
-        both, item, text = both[enough], item[enough], text[enough]
-        # Bands are 2 (k + 1) wide and start every k + 1 diagonals.
-        step = self.edits[item] + 1
-        band = (at[hit[enough]] - offsets[text] - self.place[entry[enough]]) // step
-        shift = 1 << 30
-        keys, counts = np.unique(np.concatenate([both, both]) * 2 * shift + shift + np.concatenate([band, band - 1]), return_counts=True)
-        both, band = keys // (2 * shift), keys % (2 * shift) - shift
-        text, item = both // len(self.ids), both % len(self.ids)
-        kept = counts >= self.needed[item]
-        return np.stack([text, item, band * (self.edits[item] + 1)], axis=1)[kept]
+        held = (np.searchsorted(offsets, at, "right") - 1) * len(self.codes) + found
+        order = np.argsort(held, kind="stable")
+        at = at[order]
+        held, first, times = np.unique(held[order], return_index=True, return_counts=True)
+        text, code = np.divmod(held, len(self.codes))
+        out = [np.empty((0, 3), np.int64)]
+        for some in _slices(self.count[code], np.append(True, text[1:] != text[:-1])):
+            entry, hit = _expand(self.first[code[some]], self.count[code[some]])
+            pairs, shared = np.unique(text[some][hit] * len(self.ids) + self.item[entry], return_counts=True)
+            pairs = pairs[shared >= self.needed[pairs % len(self.ids)]]
+            for few in _slices(self.sizes[pairs % len(self.ids)]):
+                out.append(self._bands(pairs[few], held, first, times, at, offsets))
+        return np.concatenate(out)
+
+    def _bands(self, pairs, held, first, times, at, offsets) -> np.ndarray:
+        """The bands of diagonals in which these pairs of text and item share enough q-grams."""
+        text, item = np.divmod(pairs, len(self.ids))
+        place, pair = _expand(self.begins[item], self.sizes[item] - Q + 1)
+        wanted = text[pair] * len(self.codes) + self.code[place]
+        known = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
+        same = held[known] == wanted
+        place, pair, known = place[same] - self.begins[item[pair[same]]], pair[same], known[same]
+        out = [np.empty((0, 3), np.int64)]
+        for some in _slices(times[known], np.append(True, pair[1:] != pair[:-1])):
+            hit, owner = _expand(first[known[some]], times[known[some]])
+            both = pair[some][owner]
+            # Bands are 2 (k + 1) wide and start every k + 1 diagonals.
+            step = self.edits[item[both]] + 1
+            band = (at[hit] - offsets[text[both]] - place[some][owner]) // step
+            shift = 1 << 40
+            keys = np.concatenate([both, both]) * 2 * shift + shift + np.concatenate([band, band - 1])
+            keys, counts = np.unique(keys, return_counts=True)
+            both, band = keys // (2 * shift), keys % (2 * shift) - shift
+            kept = counts >= self.needed[item[both]]
+            both, band = both[kept], band[kept]
+            out.append(np.stack([text[both], item[both], band * (self.edits[item[both]] + 1)], axis=1))
+        return np.concatenate(out)
+
+
+def _expand(first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the runs that start at ``first``, and the run of each."""
+    run = np.repeat(np.arange(len(counts)), counts)
+    return np.arange(len(run)) + np.repeat(first - np.cumsum(counts) + counts, counts), run
+
+
+def _slices(sizes: np.ndarray, begins: np.ndarray | None = None, limit: int = 1 << 21) -> Iterator[slice]:
+    """Slices of about ``limit`` in total size, or of one group, where groups start at ``begins``."""
+    starts = np.arange(len(sizes)) if begins is None else np.flatnonzero(begins[: len(sizes)])
+    before = np.append(0, np.cumsum(sizes))[np.append(starts, len(sizes))]
+    group = 0
+    while group < len(starts):
+        last = max(group + 1, int(np.searchsorted(before, before[group] + limit, "right")) - 1)
+        yield slice(starts[group], starts[last] if last < len(starts) else len(sizes))
+        group = last
 
 
 def align(item: np.ndarray, text: np.ndarray, diagonal: int, edits: int) -> tuple[int, int, int] | None:

@@ -9,7 +9,6 @@ small.  A temperature, fitted on texts left out of training, calibrates the scor
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 BUCKET_BITS = 16
 SIZES = (1, 2, 3)
+BLOCK = 1 << 20  # characters of a text that are read at once
 SCALE = 100.0  # brings shares of a text near one, where the step sizes suit them
 
 
@@ -38,6 +37,16 @@ def hashed_ngrams(text: str) -> np.ndarray:
     return np.concatenate(out).view(np.int64)
 
 
+def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a text's n-grams and how often each occurs, read in blocks."""
+    if len(text) <= BLOCK:
+        return np.unique(hashed_ngrams(text), return_counts=True)
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    for first in range(0, len(text), BLOCK):
+        counts += np.bincount(hashed_ngrams(text[first : first + BLOCK]), minlength=len(counts))
+    return np.flatnonzero(counts), counts[counts > 0]
+
+
 def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     """In how many texts each bucket occurs, and the number of texts.
 
@@ -49,7 +58,9 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
         seen = np.zeros(1 << BUCKET_BITS, bool)
         for batch in batches:
             for text in batch.column(0):
-                seen[hashed_ngrams(text.as_py() or "")] = True
+                whole = text.as_py() or ""
+                for first in range(0, max(1, len(whole)), BLOCK):
+                    seen[hashed_ngrams(whole[first : first + BLOCK])] = True
                 found = np.flatnonzero(seen)
                 counts[found] += 1
                 counts[-1] += 1
@@ -64,7 +75,7 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def sparse_vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    buckets, counts = np.unique(hashed_ngrams(text), return_counts=True)
+    buckets, counts = ngram_counts(text)
     return buckets, SCALE * counts / max(1, counts.sum()) * idf[buckets]
 
 
@@ -118,10 +129,15 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        buckets = hashed_ngrams(text)
-        chances = _chances(self.weights.take(buckets, axis=0).sum(axis=0) / len(buckets))
+        if len(text) <= BLOCK >> 6:
+            buckets = hashed_ngrams(text)
+            margins = self.weights.take(buckets, axis=0).sum(axis=0) / len(buckets)
+        else:  # one row of weights per bucket, not per n-gram
+            buckets, counts = ngram_counts(text)
+            margins = counts @ self.weights[buckets] / counts.sum()
+        chances = _chances(margins)
         best = int(chances.argmax())
         return self.languages[best], float(chances[best])
 
@@ -168,7 +184,8 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep``, ``lang_pred`` and its ``score`` (0 to 1) for every row of ``docs``.
 
-    A null text and a text without letters are ``und`` with score zero.
+    A null text and a text without letters are ``und`` with score zero; digits, fractions and other signs are
+    no letters.  Very long texts are read in blocks, whose borders n-grams don't cross.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
