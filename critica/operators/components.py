@@ -4,8 +4,9 @@ Every round hangs each node's neighbours on its least neighbour, first those
 above it and then those below it.  The edges shrink to stars around the least
 node of every component in a number of rounds that grows with the logarithm of
 the component's size, not with its diameter.  A round only takes minima per
-node (partly aggregated before the shuffle) and joins them back, so a node with
-very many neighbours is never gathered in one task.
+node, partly aggregated before the shuffle, and joins them back.  The minima are saved
+first: both sides of the join then come straight from a shuffle, which lets Spark split
+a node with very many neighbours over several tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from critica.operators.iterate import settle
 
 
 def _least_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    return settle(least.select("u", F.least("u", "m").alias("m")))
 
 
 def _signature(edges: DataFrame) -> tuple:
