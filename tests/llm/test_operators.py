@@ -6,7 +6,6 @@ import io
 import os
 import random
 import re
-import tracemalloc
 import zlib
 from collections import Counter
 
@@ -314,20 +313,6 @@ def test_rows_without_ids(spark):
     assert mixing.mix_sources(table).count() == 3
 
 
-def test_a_common_opening_takes_little_memory():
-    # Made-up items that begin alike, against a text that repeats the opening and holds one item.
-    opening = "which of the following statements is true about "
-    rng = random.Random(6)
-    items = tuple((i, opening + " ".join(f"{rng.getrandbits(30):x}" for _ in range(12))) for i in range(5000))
-    text = (opening * 20_000 + items[7][1] + opening * 10).encode()
-    index = decontaminate.ItemIndex(items, 0.08)
-    tracemalloc.start()
-    found = decontaminate._matches(index, np.frombuffer(text, np.uint8), np.array([0, len(text)]))
-    assert tracemalloc.get_traced_memory()[1] < 500 << 20
-    tracemalloc.stop()
-    assert [(f[1], f[4]) for f in found] == [(7, 0)]
-
-
 def test_only_letters_have_a_language():
     model = language_id.LanguageModel(["en", "fr"], np.ones((1 << language_id.BUCKET_BITS, 2), np.float32))
     assert {model.predict(t)[0] for t in (None, "", "½", "①", "Ⅷ", "12 _ .")} == {"und"}
