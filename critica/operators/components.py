@@ -4,8 +4,8 @@ Every round hangs each node's neighbours on its least neighbour, first those
 above it and then those below it.  The edges shrink to stars around the least
 node of every component in a number of rounds that grows with the logarithm of
 the component's size, not with its diameter.  A round only takes minima per
-node (partly aggregated before the shuffle) and joins them back, so a node with
-very many neighbours is never gathered in one task.
+node (partly aggregated before the shuffle) and joins them back.  In that join, the
+edges of one node, two narrow columns, pass through one task.
 """
 
 from __future__ import annotations
