@@ -80,9 +80,9 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(read(spark, folder, "documents"))
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    pages = read(spark, folder, "pages")
-    return url_filter.judge_urls(pages, url_filter.urls_decided_by_rules(pages, URL_RULES), URL_RULES)
+def url_verdicts(spark: SparkSession, folder: str, labelled: DataFrame) -> DataFrame:
+    """Every page's verdict; the model learns from the URLs of ``labelled``."""
+    return url_filter.judge_urls(read(spark, folder, "pages"), labelled, URL_RULES)
 
 
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,8 +52,9 @@ def _features(rows: DataFrame, sizes: Sequence[int], buckets: int) -> DataFrame:
     """Adds ``features``: hashed n-grams of the host (marked at both ends) and of the path."""
 
     def grams(text: Column, size: int, mark: str) -> Column:
-        last = F.greatest(F.length(text) - (size - 1), F.lit(1))
-        return F.transform(F.sequence(F.lit(1), last), lambda i: F.concat(F.lit(mark), F.substring(text, i, F.lit(size))))
+        # Each match takes one character and looks ahead for the rest, so the whole text is read once.
+        found = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), F.lit(1))
+        return F.transform(found, lambda gram: F.concat(F.lit(mark), gram))
 
     host, path = F.concat(F.lit("^"), "host", F.lit("$")), F.col("path")
     terms = F.concat(*[grams(host, n, "h") for n in sizes], *[grams(path, n, "p") for n in sizes])
@@ -88,7 +89,7 @@ def judge_urls(
     labelled: DataFrame,
     rules: Sequence[tuple[str, str]] = (),
     sizes: Sequence[int] = (3, 4),
-    buckets: int = 1 << 14,
+    buckets: int = 1 << 18,
     max_rows: int = 5000,
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` of every row.
@@ -97,6 +98,7 @@ def judge_urls(
     URL is blocked if the model finds that likelier than not.  If the labels don't
     hold both verdicts there is no model: ``block_score`` is null and such URLs are allowed.
     Null and malformed URLs have an empty host and path and are judged like any other.
+    Very long URLs are read whole, in time that grows with their length.
     """
     model = train_url_model(with_host_and_path(labelled), sizes, buckets, max_rows)
     rows = with_host_and_path(pages.select("page_id", "url")).withColumn("_fit", matched_rule(rules))
@@ -110,9 +112,3 @@ def judge_urls(
     return scored.select(
         "page_id", "host", "path", "_fit.rule", F.coalesce("_fit.verdict", learned).alias("verdict"), "block_score"
     )
-
-
-def urls_decided_by_rules(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
-    """A table of labelled URLs: those of ``pages`` that a rule decides, with its verdict."""
-    fitted = with_host_and_path(pages.select("url")).withColumn("_fit", matched_rule(rules))
-    return fitted.where(F.col("_fit").isNotNull()).select("url", "_fit.verdict")

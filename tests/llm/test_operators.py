@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from critica.llm import (
@@ -239,6 +240,19 @@ def test_url_rules_and_model(spark):
     ]
     assert (got[0].verdict, got[1].verdict, got[7].verdict) == ("block", "allow", "block")
     assert {r.verdict for r in url_filter.judge_urls(pages, labelled.limit(0)).collect()} == {"allow"}
+    assert url_filter.judge_urls(pages.limit(0), labelled, rules).count() == 0
+
+
+def test_url_ngrams_match_plain_slices(spark):
+    urls = ["x://ab.org/né/😀q", "x://É.net", "x://a", "", None, "x://" + "é" * 400_000 + "/p"]
+    rows = url_filter.with_host_and_path(spark.createDataFrame([(u,) for u in urls], "url string"))
+    size = 1 << 18
+    got = [(r.host, r.path, r.features) for r in url_filter._features(rows, (3, 4), size).collect()]
+    hasher = HashingTF(numFeatures=size)
+    for host, path, features in got:
+        parts = [("h", f"^{host}$"), ("p", path)]
+        grams = {mark + t[i : i + n] for mark, t in parts for n in (3, 4) for i in range(len(t) - n + 1)}
+        assert set(map(int, features.indices)) == {hasher.indexOf(g) for g in grams}
 
 
 def test_repeated_passages_match_window_search(docs):
