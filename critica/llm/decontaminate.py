@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from critica.llm.rows import without_documents
 from critica.llm.words import SPACE, text_pieces
 
 Q = 8
@@ -271,5 +272,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
 
     Rows without a ``doc_id`` stay, since no match can be traced to them.
     """
-    hit = find_items(docs, benchmark, **settings).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    return without_documents(docs, find_items(docs, benchmark, **settings))

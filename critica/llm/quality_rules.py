@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from critica.llm.rows import without_documents
 from critica.llm.statistics import text_statistics
 from critica.operators.iterate import settle
 
@@ -164,5 +165,4 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, **settings) -> DataF
 
     A rejected row without a ``doc_id`` stays, since no verdict can be traced to it.
     """
-    rejected = judge_documents(docs, labels, **settings).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return without_documents(docs, judge_documents(docs, labels, **settings).where(~F.col("kept")))

@@ -77,8 +77,8 @@ def sharded_documents(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     places = deal_rows(docs, shards, seed).groupBy(
         F.coalesce("doc_id", F.lit(0)).alias("_id"), (F.col("text_crc32") + F.when(F.col("doc_id").isNull(), 1 << 40).otherwise(0)).alias("_crc")
     ).agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("_places"))
-    packed = docs.select(
-        F.struct(*[c for c in docs.columns if c not in ("shard", "slot")]).alias("doc"),
+    packed = docs.drop("shard", "slot").select(
+        F.struct("*").alias("doc"),
         F.coalesce("doc_id", F.lit(0)).alias("_id"),
         (utf8_crc32("text") + F.when(F.col("doc_id").isNull(), 1 << 40).otherwise(0)).alias("_crc"),
     )
@@ -87,3 +87,12 @@ def sharded_documents(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         .withColumn("_place", F.element_at("_places", nth))
         .select("doc.*", "_place.shard", "_place.slot")
     )
+
+
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Save each shard as a folder of its own, ``shard=<n>``, whose files follow each other in slot order.
+
+    A shard is cut into as many files as its size needs, so no task holds a whole one.
+    """
+    placed = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    placed.write.partitionBy("shard").parquet(path)

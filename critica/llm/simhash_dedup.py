@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from critica.llm.rows import without_documents
 from critica.llm.words import text_pieces
 from critica.operators.components import connected_components
 from critica.operators.iterate import settle
@@ -257,5 +258,4 @@ def drop_near_duplicates(
     Rows without a ``doc_id`` are kept, since nothing tells them apart.
     """
     groups = near_duplicates(docs, shingle_words, max_distance, node_limit)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    return without_documents(docs, groups.where(F.col("doc_id") != F.col("component_id")))
