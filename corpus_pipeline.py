@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before kept.  ``run`` writes every
 stage as Parquet below the shared folder and reads it back, so a lost executor never
-repeats an earlier stage.
+repeats an earlier stage.  The last stage is saved with one folder per shard.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from critica.llm.decontaminate import drop_contaminated
 from critica.llm.mixing import mixed_documents
 from critica.llm.quality_rules import keep_good_documents
 from critica.llm.queries import SHARDS, read
-from critica.llm.sharding import sharded_documents
+from critica.llm.sharding import sharded_documents, write_shards
 from critica.llm.simhash_dedup import drop_near_duplicates
 from critica.session import new_run_folder
 
@@ -53,9 +53,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that are left, with their ``slot`` and ``shard``."""
     docs, out = read(spark, folder, "documents"), new_run_folder(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
+    *filters, (_, last) = STAGES
+    for number, (_, stage) in enumerate(filters):
         path = f"{out}/{number}"
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    dealt = last(spark, docs, folder)
+    write_shards(dealt, f"{out}/shards")
+    return spark.read.schema(dealt.schema).parquet(f"{out}/shards")
