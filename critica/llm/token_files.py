@@ -250,6 +250,8 @@ def write_token_files(
     ``tokens_per_file`` tokens.  A task writes under a name of its own and renames the
     finished file, so a task that runs again replaces it whole.
     """
+    target, base = fs.FileSystem.from_uri(folder)  # fails before any work if pyarrow can't write there
+    target.create_dir(base)
     spark, kept = docs.sparkSession, f"{folder.rstrip('/')}-ids"  # ids before they are ranked
     tokenize(docs, tokenizer_path, end_id).write.option("compression", "zstd").parquet(kept)
     order = frequency_order(spark.read.parquet(kept))
@@ -257,8 +259,6 @@ def write_token_files(
     rank = np.zeros(int(order.max(initial=0)) + 1, np.uint32)
     rank[order] = np.arange(len(order))
     total = tokens.agg(F.coalesce(F.sum((F.octet_length("ids") / F.col("width")).cast("long")), F.lit(0))).first()[0]
-    target, base = fs.FileSystem.from_uri(folder)
-    target.create_dir(base)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         where, path = fs.FileSystem.from_uri(folder)

@@ -200,6 +200,11 @@ def test_token_files_round_trip(spark, docs):
     assert got == expected
 
 
+def test_unknown_folders_fail_before_encoding(spark):
+    with pytest.raises(ValueError):
+        token_files.write_token_files(spark.range(1), "nowhere://tokens", "no tokenizer", 2)
+
+
 def test_word_encoder_equals_the_tokenizer():
     encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng, parts = random.Random(5), ["a", "B", "1", " ", " ", "\n", "\r", "\t", "'s", "é", "\u00a0", ".", "<|endoftext|>"]
