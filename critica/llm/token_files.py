@@ -22,6 +22,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import islice
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,9 @@ class WordEncoder:
         self.kind = id_type(self.tokenizer.get_vocab_size())
         self.cache_size = cache_size
         self.known: dict[str, bytes] = {}
+        # Marks never share a token with letters before them, unless they are part of an added token.
+        self.marks = "".join(set(punctuation).difference(*added))
+        self.tails: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -108,26 +112,40 @@ class WordEncoder:
         joined = [p if p[0] == "\n" else " " + p for p in parts]
         ids = np.frombuffer(self._whole(["".join(joined)])[0], self.kind)
         ends = np.cumsum([len(p.encode()) for p in joined])
-        cuts = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
-        for part, first, last in zip(parts, [0, *cuts.tolist()], cuts.tolist()):
-            self.known[part] = ids[first:last].tobytes()
+        cuts = ((np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1) * ids.itemsize).tolist()
+        self.known.update(zip(parts, map(ids.tobytes().__getitem__, map(slice, [0, *cuts], cuts))))
+
+    def _learn_new(self, parts: set[str]) -> None:
+        """Learn new parts; marks after a word are encoded apart from it, so that fewer words are new."""
+        marked, fresh = [], set()
+        for part in parts:
+            stem = part.rstrip(self.marks)
+            if len(stem) < len(part) and stem[-1:].isalpha():
+                marked.append((part, stem, part[len(stem) :]))
+                part = stem
+            if part not in self.known:
+                fresh.add(part)
+        if fresh:
+            self._learn(list(fresh))
+        if unseen := list({tail for _, _, tail in marked}.difference(self.tails)):
+            self.tails.update(zip(unseen, self._whole(unseen)))
+        for part, stem, tail in marked:
+            self.known[part] = self.known[stem] + self.tails[tail]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, in the bytes of ``id_type``."""
         if not self.by_word:
             return self._whole(texts)
         if len(self.known) > self.cache_size:
-            self.known = dict(islice(self.known.items(), self.cache_size // 4))
+            self.known, self.tails = dict(islice(self.known.items(), self.cache_size // 4)), {}
         # A part starts with a line end or, left out here, a space. A text's first part has neither.
-        parts = [t.replace("\n", " \n").split(" ") for t in texts]
         plain = [_single_spaces(t) for t in texts]
-        firsts = self._whole([part.pop(0) if ok else t for t, part, ok in zip(texts, parts, plain)])
-        found = [list(map(self.known.get, part)) if ok else [] for part, ok in zip(parts, plain)]
-        missing = [(i, j) for i, ids in enumerate(found) if None in ids for j, x in enumerate(ids) if x is None]
-        if missing:
-            self._learn(list({parts[i][j] for i, j in missing}))
-            for i, j in missing:
-                found[i][j] = self.known[parts[i][j]]
+        parts = [t.replace("\n", " \n").split(" ") if ok else [t] for t, ok in zip(texts, plain)]
+        firsts = self._whole([part.pop(0) for part in parts])
+        found = [list(map(self.known.get, part)) for part in parts]
+        if new := {p for part, ids in zip(parts, found) if None in ids for p, x in zip(part, ids) if x is None}:
+            self._learn_new(new)
+            found = [[x or self.known[p] for p, x in zip(part, ids)] for part, ids in zip(parts, found)]
         return [first + b"".join(ids) for first, ids in zip(firsts, found)]
 
 
