@@ -37,7 +37,7 @@ def reviewer_links(reviews: DataFrame, seconds: int = WEEK, least: int = 2, part
     bucket = F.floor(F.col("review_time") / seconds)
     rows = visits.join(searched, ["reviewer_id", "product_id"]).withColumn("bucket", bucket)
     left = rows.select("product_id", F.explode(F.array(*[F.col("bucket") + i for i in (-1, 0, 1)])).alias("bucket"),
-                       F.col("reviewer_id").alias("a"), F.col("needed").alias("needed_a"), F.col("review_time").alias("at"))
+                       F.col("reviewer_id").alias("a"), F.col("needed").alias("needed_a"), F.col("review_time").alias("at"))
     right = rows.select("product_id", "bucket", F.col("reviewer_id").alias("b"), F.col("needed").alias("needed_b"), "review_time")
     near = F.abs(F.col("at") - F.col("review_time")) <= seconds
     met = settle(left).join(settle(right), ["product_id", "bucket"]).where((F.col("a") < F.col("b")) & near)

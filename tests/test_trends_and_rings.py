@@ -1,16 +1,18 @@
-"""Category trends and reviewer rings against DuckDB statements and plain versions."""
+"""Category trends, reviewer rings and alternatives against DuckDB statements and plain versions."""
 
 from __future__ import annotations
 
 import os
+from datetime import date
 
 import pytest
 
-from critica.plans import category_trends, rings
+from critica.plans import alternatives, category_trends, rings
 from tests.compare import assert_same, duckdb_result
 from tests.conftest import data_root
 
 QUERIES = {
+    "better_value_alternatives": alternatives,
     "category_leader_changes": category_trends,
     "review_cube": category_trends,
     "reviewer_rings": rings,
@@ -22,3 +24,31 @@ QUERIES = {
 def test_matches_sql(spark, name, folder):
     path = os.path.join(data_root(), folder)
     assert_same(getattr(QUERIES[name], name)(spark, path), duckdb_result(path, getattr(QUERIES[name], name.upper() + "_SQL")))
+
+
+def test_forecast_beats_last_year_and_ignores_the_months_it_forecasts(spark):
+    # Made-up counts: a season, growth of a fifth each year and noise.
+    rows = [(c, m, int(size * (2 + (m % 12 == 11) * 3) * 1.2 ** ((m - 24000) / 12)) + (m * 7 + size) % 5)
+            for c, size in (("a", 10), ("b", 3)) for m in range(24000, 24060)]
+    counts = spark.createDataFrame(rows, "category string, month int, n long")
+    found = {(r.category, r.month): r.forecast for r in category_trends.forecast_reviews(counts, 24048).collect()}
+    later = {(r.category, r.month): r.forecast for r in category_trends.forecast_reviews(counts.where("month < 24048"), 24048).collect()}
+    assert found == later and len(found) == 24
+    known = {(c, date(m // 12, m % 12 + 1, 1)): n for c, m, n in rows}
+    errors = [(abs(known[key] - n), abs(known[key] - known[key[0], key[1].replace(year=key[1].year - 1)])) for key, n in found.items()]
+    assert sum(e for e, _ in errors) < 0.9 * sum(e for _, e in errors)
+
+
+def test_forecast_of_nothing_is_empty(spark):
+    assert category_trends.forecast_reviews(spark.createDataFrame([], "category string, month int, n long"), 24000).collect() == []
+
+
+def test_alternatives_survive_many_equal_products(spark):
+    # Made-up products with few different values, so that most are tied.
+    rows = [(f"p{i:03d}", "x" if i % 3 else "y", float(i % 4), float(i % 5), i % 3) for i in range(150)]
+    found = alternatives.best_alternatives(spark.createDataFrame(rows, "product_id string, kind string, price double, score double, voted_reviews long"), parts=4)
+    expected = set()
+    for name, kind, price, score, votes in rows:
+        better = sorted((-s, p, n) for n, k, p, s, v in rows if k == kind and p <= price and s > score and v >= votes)
+        expected |= {(name, rank, n) for rank, (_, _, n) in enumerate(better[:3], 1)}
+    assert {(r.product_id, r["rank"], r.alternative_id) for r in found.collect()} == expected
