@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import re
 from collections import Counter, defaultdict
@@ -61,6 +63,15 @@ def test_a_text_with_many_copies_gives_one_row_each(spark):
     assert len(check_sources(similarity.copy_sources(rows).collect(), reviews)) == 359
 
 
+def test_long_lists_are_not_broadcast(spark):
+    # Made-up reviews.
+    rows = [(i, i, " ".join(f"word{j}" for j in range(i % 5, 80))) for i in range(20)]
+    reviews = spark.createDataFrame(rows, "review_id long, review_time long, review_text string")
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        similarity.near_duplicates(reviews).explain()
+    assert "SortMergeJoin" in plan.getvalue() and "Broadcast" not in plan.getvalue()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_related_products(spark, folder):
     current = current_reviews(tables.product_reviews(spark, os.path.join(data_root(), folder)), ["reviewer_id", "product_id"])
