@@ -67,9 +67,10 @@ def test_long_lists_are_not_broadcast(spark):
     # Made-up reviews.
     rows = [(i, i, " ".join(f"word{j}" for j in range(i % 5, 80))) for i in range(20)]
     reviews = spark.createDataFrame(rows, "review_id long, review_time long, review_text string")
-    with contextlib.redirect_stdout(io.StringIO()) as plan:
-        similarity.near_duplicates(reviews).explain()
-    assert "SortMergeJoin" in plan.getvalue() and "Broadcast" not in plan.getvalue()
+    for found in (similarity.near_duplicates(reviews), similarity.copy_sources(reviews)):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            found.explain()
+        assert "SortMergeJoin" in plan.getvalue() and "Broadcast" not in plan.getvalue()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
