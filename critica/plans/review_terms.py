@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,19 +18,31 @@ WORD = r"[\p{L}\p{Nd}]+"
 GAP = "\u0001"  # stands for what was left out; no words are paired across it
 
 
+def with_words(words: Column, use: Callable[[Column], Column]) -> Column:
+    """The list that ``use`` makes of ``words``, which are worked out once, however often it names them."""
+    return F.flatten(F.transform(F.array(words), use))
+
+
 def successive_pairs(words: Column) -> Column:
     """Each two successive words, joined by a space, but none across a ``GAP``."""
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    whole = F.filter(pairs, lambda p: p["b"].isNotNull() & (p["a"] != GAP) & (p["b"] != GAP))
-    return F.transform(whole, lambda p: F.concat_ws(" ", p["a"], p["b"]))
+
+    def pairs(words: Column) -> Column:
+        following = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
+        # The last word has none after it; its pair is null as well.
+        return F.zip_with(words, following, lambda a, b: F.when((a != GAP) & (b != GAP), F.concat_ws(" ", a, b)))
+
+    return F.filter(with_words(words, pairs), lambda p: p.isNotNull())
 
 
 def terms_without_keywords(text: str, keywords: tuple[str, ...] = PRICE_KEYWORDS) -> Column:
     """Distinct words and word pairs of a lower-cased text, without the pieces that hold a keyword."""
-    piece = r"(?U)\S*(?:" + "|".join(rf"\Q{k}\E" for k in keywords) + r")\S*"
-    marked = F.regexp_replace(F.translate(F.lower(text), GAP, "-"), piece, GAP)
+    piece = r"(?U)(?<!\S)\S*(?:" + "|".join(rf"\Q{k}\E" for k in keywords) + r")\S*"
+    plain = F.translate(F.lower(text), GAP, "-")
+    # Most texts hold no keyword, and looking for whole pieces is slow.
+    holds = reduce(Column.__or__, [F.contains(plain, F.lit(k)) for k in keywords])
+    marked = F.when(holds, F.regexp_replace(plain, piece, GAP)).otherwise(plain)
     words = F.regexp_extract_all(marked, F.lit(f"{WORD}|{GAP}"), 0)
-    return F.array_distinct(F.concat(F.filter(words, lambda w: w != GAP), successive_pairs(words)))
+    return F.array_distinct(with_words(words, lambda found: F.concat(F.filter(found, lambda w: w != GAP), successive_pairs(found))))
 
 
 def likelihood_ratio(a: Column, b: Column, total_a: Column, total_b: Column) -> Column:

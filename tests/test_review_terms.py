@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 from collections import Counter
@@ -56,6 +58,14 @@ def test_no_pair_crosses_a_keyword(spark):
     assert {r.review_text: set(r.t) for r in rows.collect()} == {t: plain_terms(t) for t in texts}
 
 
+def test_the_words_of_a_text_are_found_once(spark):
+    # A made-up review.
+    rows = spark.createDataFrame([("one two",)], "review_text string").select(terms_without_keywords("review_text"))
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    assert plan.getvalue().count("regexp_extract_all(") == 1
+
+
 def test_pros_and_cons_take_the_side_that_uses_a_phrase(spark):
     # Made-up reviews; single uses and phrases of both sides are left out.
     rows = [("A", "Great sound. It came", 5), ("A", "great sound, it came", 4), ("A", "Bad cable! It came", 1), ("A", "bad cable it came", 2),
