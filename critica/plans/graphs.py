@@ -120,10 +120,12 @@ def bias_decomposition(ratings: DataFrame, reg: float = 10.0, tolerance: float =
     convex, so the rounds converge to its unique minimizer.
     """
     mu = ratings.agg(F.avg("s")).first()[0]
+    # A rating counts for the mean if it has both offsets.
+    full = ratings.where("reviewer_id is not null and product_id is not null").agg(F.sum("s").alias("stars"), F.count(F.lit(1)).alias("n")).first()
     b_u = settle(ratings.select("reviewer_id").distinct().withColumn("b_u", F.lit(0.0)))
     b_p = None
     for _ in range(max_rounds):
-        with_u = ratings.join(b_u, "reviewer_id")
+        with_u = ratings.join(b_u.select("reviewer_id", "b_u"), "reviewer_id")
         new_p = settle(
             with_u.groupBy("product_id").agg(
                 (F.sum(F.col("s") - F.lit(mu) - F.col("b_u")) / (F.count(F.lit(1)) + F.lit(reg))).alias("b_p"),
@@ -133,15 +135,14 @@ def bias_decomposition(ratings: DataFrame, reg: float = 10.0, tolerance: float =
         with_p = ratings.join(new_p.select("product_id", "b_p"), "product_id")
         new_u = settle(
             with_p.groupBy("reviewer_id").agg(
-                (F.sum(F.col("s") - F.lit(mu) - F.col("b_p")) / (F.count(F.lit(1)) + F.lit(reg))).alias("b_u")
+                (F.sum(F.col("s") - F.lit(mu) - F.col("b_p")) / (F.count(F.lit(1)) + F.lit(reg))).alias("b_u"),
+                F.count(F.lit(1)).alias("reviews"),
             )
         )
-        new_mu = (
-            ratings.join(new_p.select("product_id", "b_p"), "product_id")
-            .join(new_u, "reviewer_id")
-            .agg(F.avg(F.col("s") - F.col("b_p") - F.col("b_u")))
-            .first()[0]
-        )
+        # Each offset counts once per rating, so the mean needs no ratings.
+        of_products = new_p.where("product_id is not null").agg(F.sum(F.col("b_p") * F.col("reviews"))).first()[0]
+        of_reviewers = new_u.where("reviewer_id is not null").agg(F.sum(F.col("b_u") * F.col("reviews"))).first()[0]
+        new_mu = (full["stars"] - of_products - of_reviewers) / full["n"]
         moved = abs(new_mu - mu)
         if b_p is not None:
             moved = max(moved, max_change(new_p, b_p, ["product_id"], "b_p"))
