@@ -60,7 +60,7 @@ def test_no_pair_crosses_a_keyword(spark):
 
 def test_the_words_of_a_text_are_found_once(spark):
     # A made-up review.
-    rows = spark.createDataFrame([("one two",)], "review_text string").select(terms_without_keywords("review_text"))
+    rows = spark.createDataFrame([("one two",)], "review_text string").select(terms_without_keywords("review_text").alias("terms"))
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         rows.explain()
     assert plan.getvalue().count("regexp_extract_all(") == 1
