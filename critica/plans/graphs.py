@@ -2,9 +2,8 @@
 
 Each round is a join of the edge table with the current per-node state and a
 partial aggregation per node; the state is checkpointed to the shared folder
-every round (every few rounds for PageRank), so plans stay short and a lost
-executor recomputes from the last saved state.  Only a convergence figure (one
-number per check) reaches the driver.
+every round, so plans stay short and a lost executor recomputes from the last
+saved state.  Only convergence figures reach the driver.
 """
 
 from __future__ import annotations
@@ -44,60 +43,56 @@ def product_co_review_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return co_review_components(reviewer_product_edges(spark, sf_dir))
 
 
-def co_review_pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_rounds: int = 300, check_every: int = 4
-) -> DataFrame:
-    """PageRank of every node of the undirected reviewer-product graph.
-
-    Nodes are tagged by kind so a reviewer id can never meet a product id.  The
-    walk starts from the degree distribution, which is close to the answer on
-    an undirected graph, and stops when no rank moves by more than
-    ``tolerance`` relative to itself in a round (the remaining error is then
-    below ``tolerance * damping / (1 - damping)``).  State is checkpointed and
-    convergence tested every ``check_every`` rounds; rounds in between only
-    extend the plan.
+def numbered(edges: DataFrame, column: str, number: str) -> DataFrame:
+    """Each value of ``column`` with a ``number`` of its own, saved so that it stays the same.
+
+    Rounds that join on short numbers shuffle and compare far less than with the ids themselves.
     """
-    both = edges.select(
-        F.concat(F.lit("r:"), "reviewer_id").alias("a"), F.concat(F.lit("p:"), "product_id").alias("b")
-    )
-    links = settle(both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    degree = settle(links.groupBy("a").agg(F.count(F.lit(1)).alias("deg")).withColumnRenamed("a", "node"))
-    totals = degree.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("twice_edges")).first()
-    n, twice_edges = totals["n"], totals["twice_edges"]
-    ranks = settle(degree.select("node", "deg", (F.col("deg") / F.lit(float(twice_edges))).alias("rank")))
-    def step(state: DataFrame) -> DataFrame:
-        spread = (
-            links.join(state.select(F.col("node").alias("a"), (F.col("rank") / F.col("deg")).alias("share")), "a")
-            .groupBy(F.col("b").alias("node"))
-            .agg(F.sum("share").alias("inflow"))
-        )
-        return state.select("node", "deg").join(spread, "node", "left").select(
-            "node",
-            "deg",
-            (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-        )
+    return settle(edges.select(column).distinct().withColumn(number, F.monotonically_increasing_id()))
 
-    for _ in range(0, max_rounds, check_every):
-        ahead = ranks
-        for _ in range(check_every - 1):
-            ahead = step(ahead)
-        ahead = settle(ahead)
-        updated = settle(step(ahead))
-        moved = max_change(updated, ahead, ["node"], "rank", relative=True)
-        ranks = updated
-        if moved < tolerance:
+
+def co_review_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_rounds: int = 100) -> DataFrame:
+    """PageRank ``rank`` of every ``product_id`` in the undirected reviewer-product graph.
+
+    A node's share is its rank per edge.  Products only hear from reviewers and the other way round, so a round
+    passes the products' shares to the reviewers and back.  This is a linear map whose eigenvalues lie between 0
+    and ``damping`` squared, so Chebyshev's recurrence, which mixes in the shares of the round before, takes
+    far fewer rounds than repeating the map.  The map shrinks the largest error by ``damping`` squared at least, so
+    how far it moves the shares bounds their error: rounds end when that is below ``tolerance`` of every share.
+    """
+    products, reviewers = numbered(edges, "product_id", "p"), numbered(edges, "reviewer_id", "r")
+    links = settle(edges.join(products, "product_id").join(reviewers, "reviewer_id").select("p", "r"))
+    count = links.count()
+    base = (1 - damping) / max(products.count() + reviewers.count(), 1)
+
+    def passed(shares: DataFrame, source: str, target: str) -> DataFrame:
+        inflow = F.lit(base) + F.lit(damping) * F.sum("share")
+        return links.join(shares, source).groupBy(target).agg((inflow / F.count(F.lit(1))).alias("share"), F.count(F.lit(1)).alias("degree"))
+
+    most = damping**2
+    step, spread = 2 / (2 - most), most / (2 - most)
+    state = products.select("p", F.lit(1 / max(2 * count, 1)).alias("share"), F.lit(0.0).alias("before"))
+    weight = 1.0
+    for done in range(max_rounds):
+        reached = passed(passed(state.select("p", "share"), "p", "r").select("r", "share"), "r", "p").withColumnRenamed("share", "reached")
+        ahead = F.lit(step) * (F.col("reached") - F.col("share")) + F.col("share") - F.col("before")
+        state = settle(
+            state.select("p", "share", "before").join(reached, "p").select(
+                "p", (F.lit(weight) * ahead + F.col("before")).alias("share"), F.col("share").alias("before"), "reached", "degree"
+            )
+        )
+        moved, least = state.agg(F.max(F.abs(F.col("reached") - F.col("before"))), F.min("reached")).first()
+        if moved is None or moved * most <= tolerance * (1 - most) * least:
             break
+        weight = 1 / (1 - spread**2 / 2) if done == 0 else 1 / (1 - spread**2 * weight / 4)
     else:
-        raise RuntimeError(f"not settled after {max_rounds} rounds: a value still moved by {moved}")
-    return ranks
+        raise RuntimeError(f"not settled after {max_rounds} rounds: a share still moved by {moved}")
+    return state.join(products, "p").select("product_id", (F.col("reached") * F.col("degree")).alias("rank"))
 
 
 def product_co_review_pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Products ranked by centrality in the reviewer-product graph."""
-    ranks = co_review_pagerank(reviewer_product_edges(spark, sf_dir))
-    return ranks.where(F.col("node").startswith("p:")).select(
-        F.expr("substring(node, 3)").alias("product_id"), "rank"
-    )
+    return co_review_pagerank(reviewer_product_edges(spark, sf_dir))
 
 
 # ---------------------------------------------------------------- rating matrix

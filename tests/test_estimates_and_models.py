@@ -122,6 +122,19 @@ def test_pagerank_matches_power_iteration(spark, folder):
         assert abs(row.rank - exact) <= 1e-4 * exact
 
 
+def test_pagerank_settles_in_few_rounds(spark):
+    # Made-up edges: one product that everyone reviews, a long chain and a pair of its own.
+    pairs = [(f"r{i}", "hub") for i in range(60)] + [(f"r{i}", f"p{i + d}") for i in range(60) for d in (0, 1)] + [("hub", "alone")]
+    got = graphs.co_review_pagerank(spark.createDataFrame(pairs, "reviewer_id string, product_id string"), max_rounds=20)
+    index = {node: i for i, node in enumerate(sorted({(k, pair[k]) for pair in pairs for k in (0, 1)}))}
+    links = np.zeros((len(index), len(index)))
+    for r, p in pairs:
+        links[index[0, r], index[1, p]] = links[index[1, p], index[0, r]] = 1
+    exact = np.linalg.solve(np.eye(len(index)) - 0.85 * links / links.sum(axis=0), np.full(len(index), 0.15 / len(index)))
+    found = {r.product_id: r["rank"] for r in got.collect()}
+    assert found == pytest.approx({node: exact[i] for (kind, node), i in index.items() if kind}, rel=1e-6)
+
+
 def test_bias_decomposition_matches_normal_equations(spark, folder):
     cur = _current(folder)
     cur = cur[cur.rating.isin(["1", "2", "3", "4", "5"])]
