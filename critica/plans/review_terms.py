@@ -12,6 +12,7 @@ from critica.functions.text import PRICE_KEYWORDS, any_keyword, star_rating
 from critica.operators.iterate import settle
 from critica.operators.latest import current_reviews
 from critica.operators.ranking import top_k, top_k_per_group
+from critica.operators.tasks import tasks_for
 from critica.sources import tables
 
 WORD = r"[\p{L}\p{Nd}]+"
@@ -77,7 +78,8 @@ def complaint_terms(reviews: DataFrame, k: int = 100) -> DataFrame:
 
 def price_complaint_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hundred words and word pairs that go with price complaints, beside the known keywords."""
-    reviews = current_reviews(tables.product_reviews(spark, sf_dir), ["review_text"]).where("review_text is not null")
+    deliveries = tables.product_reviews(spark, sf_dir)
+    reviews = current_reviews(deliveries, ["review_text"], tasks=tasks_for(deliveries)).where("review_text is not null")
     return complaint_terms(reviews.select(any_keyword("review_text").alias("complaint"), terms_without_keywords("review_text").alias("terms")))
 
 
@@ -112,4 +114,5 @@ def pros_and_cons(reviews: DataFrame, k: int = 3, least: int = 2) -> DataFrame:
 
 def product_pros_and_cons(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Up to three short phrases of praise and three of criticism for each product."""
-    return pros_and_cons(current_reviews(tables.product_reviews(spark, sf_dir), ["product_id", "review_text"], {"stars": star_rating("rating")}))
+    reviews = tables.product_reviews(spark, sf_dir)
+    return pros_and_cons(current_reviews(reviews, ["product_id", "review_text"], {"stars": star_rating("rating")}, tasks_for(reviews)))

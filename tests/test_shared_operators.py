@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from critica.operators.components import connected_components
+from critica.operators.latest import current_reviews
 from critica.operators.merge import KeyedTable
 from critica.operators.ranking import running_top_k
 from critica.operators.sequence import global_row_numbers
+from critica.operators.tasks import tasks_for
 from critica.plans import catalog_stats, dump_jobs, graphs, review_stats
 from critica.session import new_run_folder
 from critica.sources import tables
@@ -109,3 +111,13 @@ def test_keyed_table_takes_batches_in_any_order(spark):
         step()
     table.merge(batch((3, 2)))
     assert sorted(map(tuple, table.read().collect())) == [(1, 5), (2, 6), (3, 2)]
+
+
+def test_current_reviews_keep_tasks_small(spark):
+    # Made-up deliveries, two of each review.
+    rows = spark.range(4000).selectExpr("id % 2000 as review_id", "id as ingested_at", "cast(id as string) as review_text")
+    assert tasks_for(rows, each=100) == 40 and tasks_for(rows) == spark.sparkContext.defaultParallelism
+    found = current_reviews(rows, ["review_text"], tasks=tasks_for(rows, each=100))
+    sizes = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 2000 and max(r["count"] for r in sizes) <= 100
+    assert found.where("review_text < 2000").isEmpty()
