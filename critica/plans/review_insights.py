@@ -10,6 +10,7 @@ from critica.functions.text import star_rating
 from critica.operators.iterate import settle
 from critica.operators.latest import current_reviews
 from critica.operators.ranking import top_k_per_group
+from critica.operators.tasks import tasks_for
 from critica.plans.feed_sql import CURRENT_REVIEWS, DAY, STARS
 from critica.plans.review_stats import burst_days
 from critica.session import new_run_folder
@@ -163,7 +164,8 @@ def distinctive_words(reviews: DataFrame, k: int = 10, min_chars: int = 3, slice
 
 def product_distinctive_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten words that set each product's reviews apart from those of other products."""
-    return distinctive_words(current_reviews(tables.product_reviews(spark, sf_dir), ["product_id", "review_text"]))
+    reviews = tables.product_reviews(spark, sf_dir)
+    return distinctive_words(current_reviews(reviews, ["product_id", "review_text"], tasks=tasks_for(reviews)))
 
 
 PRODUCT_DISTINCTIVE_WORDS_SQL = rf"""
