@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import date
 
 import pytest
@@ -26,6 +27,14 @@ def test_matches_sql(spark, name, folder):
     assert_same(getattr(QUERIES[name], name)(spark, path), duckdb_result(path, getattr(QUERIES[name], name.upper() + "_SQL")))
 
 
+def test_cube_spreads_its_breakdowns(spark, monkeypatch):
+    monkeypatch.setattr(category_trends, "tasks_for", lambda rows: 37)
+    path = os.path.join(data_root(), "odd")
+    found = category_trends.review_cube(spark, path)
+    assert re.search(r"hashpartitioning\(reviewer_id#\d+, 37\)", found._jdf.queryExecution().toString())
+    assert_same(found, duckdb_result(path, category_trends.REVIEW_CUBE_SQL))
+
+
 def test_forecast_beats_last_year_and_ignores_the_months_it_forecasts(spark):
     # Made-up counts: a season, growth of a fifth each year and noise.
     rows = [(c, m, int(size * (2 + (m % 12 == 11) * 3) * 1.2 ** ((m - 24000) / 12)) + (m * 7 + size) % 5)
