@@ -35,6 +35,14 @@ def test_cube_spreads_its_breakdowns(spark, monkeypatch):
     assert_same(found, duckdb_result(path, category_trends.REVIEW_CUBE_SQL))
 
 
+def test_leaders_spread_their_months(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(category_trends, "tasks_for", lambda rows, each: asked.append((rows.columns, each)) or 37)
+    path = os.path.join(data_root(), "odd")
+    assert_same(category_trends.category_leader_changes(spark, path), duckdb_result(path, category_trends.CATEGORY_LEADER_CHANGES_SQL))
+    assert asked == [(["product_id", "score", "since", "until"], 10_000)]
+
+
 def test_forecast_beats_last_year_and_ignores_the_months_it_forecasts(spark):
     # Made-up counts: a season, growth of a fifth each year and noise.
     rows = [(c, m, int(size * (2 + (m % 12 == 11) * 3) * 1.2 ** ((m - 24000) / 12)) + (m * 7 + size) % 5)
