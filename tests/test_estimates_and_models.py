@@ -135,6 +135,20 @@ def test_pagerank_settles_in_few_rounds(spark):
     assert found == pytest.approx({node: exact[i] for (kind, node), i in index.items() if kind}, rel=1e-6)
 
 
+def test_trust_and_quality_match_a_plain_loop(spark):
+    # Made-up ratings; one comes twice.
+    ratings = [(f"r{i % 7}", f"p{i * i % 5}", float(1 + i * 3 % 5)) for i in range(40)] + [("r0", "p0", 1.0)]
+    trust = {r: 1.0 for r, _, _ in ratings}
+    for _ in range(300):
+        quality = {p: sum(trust[r] * s for r, q, s in ratings if q == p) / sum(trust[r] for r, q, _ in ratings if q == p) for _, p, _ in ratings}
+        trust = {u: 1 / (1 + np.mean([abs(s - quality[p]) for r, p, s in ratings if r == u])) for u in trust}
+    got = graphs.trust_and_quality(spark.createDataFrame(ratings, "reviewer_id string, product_id string, s double")).collect()
+    assert {(r.kind, r.id): r.score for r in got} == pytest.approx(
+        {("product", p): q for p, q in quality.items()} | {("reviewer", r): t for r, t in trust.items()}, abs=1e-4
+    )
+    assert sum(r.reviews for r in got) == 2 * len(ratings)
+
+
 def test_bias_decomposition_matches_normal_equations(spark, folder):
     cur = _current(folder)
     cur = cur[cur.rating.isin(["1", "2", "3", "4", "5"])]
