@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from critica.operators.components import connected_components
 from critica.operators.iterate import settle
 from critica.operators.latest import current_reviews
+from critica.operators.sequence import global_row_numbers
 from critica.plans.feed_sql import CURRENT_REVIEWS
 from critica.session import new_run_folder
 from critica.sources import tables
@@ -21,34 +22,52 @@ def reviewer_links(reviews: DataFrame, seconds: int = WEEK, least: int = 2, part
     Two reviewers meet on a product if they review it at most ``seconds`` apart.  Enough is ``least``, and one in
     ``part`` of the products of each.  A reviewer of n products who needs t meetings must meet every partner
     on one of the n - t + 1 least reviewed of them.  Only those are searched for partners, so
-    products with very many reviews seldom are, and no link is lost.
+    products with very many reviews seldom are, and no link is lost.  A partner of fewer than t products
+    can't be linked and is left out.
+
+    The search finds all meetings up to the product where the first of the two searches ends.  Any others are among
+    the t - 1 products that this reviewer has left, so only those are looked up for each pair.
     """
     known = reviews.where("reviewer_id is not null and product_id is not null and review_time is not null")
     visits = settle(known.select("reviewer_id", "product_id", "review_time").distinct())
     pairs = visits.select("reviewer_id", "product_id").distinct()
-    crowds = settle(pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("crowd")))
-    own = Window.partitionBy("reviewer_id")
+    # Numbers stand for the ids: products from the least reviewed on, reviewers in the order of their ids.
+    crowds = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("crowd"))
+    products = settle(global_row_numbers(crowds, ["crowd", "product_id"], "product").drop("crowd"))
+    reviewers = settle(global_row_numbers(visits.select("reviewer_id").distinct(), ["reviewer_id"], "reviewer"))
+    visits = settle(visits.join(products, "product_id").join(reviewers, "reviewer_id").select("reviewer", "product", "review_time"))
+
+    own = Window.partitionBy("reviewer")
     needed = F.greatest(F.lit(least), F.ceil(F.col("n") / part))
-    ranked = settle(pairs).join(crowds, "product_id").select(
-        "reviewer_id", "product_id", F.count(F.lit(1)).over(own).alias("n"), F.row_number().over(own.orderBy("crowd", "product_id")).alias("place")
+    ranked = visits.select("reviewer", "product").distinct().select(
+        "reviewer", "product", F.count(F.lit(1)).over(own).alias("n"), F.row_number().over(own.orderBy("product")).alias("place")
     )
-    searched = settle(ranked.where(F.col("place") <= F.col("n") - needed + 1).select("reviewer_id", "product_id", needed.alias("needed")))
+    searched = F.col("place") <= F.col("n") - F.col("needed") + 1
+    ranked = ranked.withColumn("needed", needed).withColumn("end", F.max(F.when(searched, F.col("product"))).over(own))
+    rows = settle(visits.join(ranked.withColumn("searched", searched).drop("place"), ["reviewer", "product"]))
 
+    found = rows.where("searched").select("product", "review_time", F.struct("reviewer", "n", "needed", "end").alias("who"))
     bucket = F.floor(F.col("review_time") / seconds)
-    rows = visits.join(searched, ["reviewer_id", "product_id"]).withColumn("bucket", bucket)
-    left = rows.select("product_id", F.explode(F.array(*[F.col("bucket") + i for i in (-1, 0, 1)])).alias("bucket"),
-                       F.col("reviewer_id").alias("a"), F.col("needed").alias("needed_a"), F.col("review_time").alias("at"))
-    right = rows.select("product_id", "bucket", F.col("reviewer_id").alias("b"), F.col("needed").alias("needed_b"), "review_time")
+    left = found.select("product", F.explode(F.array(*[bucket + i for i in (-1, 0, 1)])).alias("bucket"), F.col("who").alias("a"), F.col("review_time").alias("at"))
+    right = found.select("product", bucket.alias("bucket"), F.col("who").alias("b"), "review_time")
     near = F.abs(F.col("at") - F.col("review_time")) <= seconds
-    met = settle(left).join(settle(right), ["product_id", "bucket"]).where((F.col("a") < F.col("b")) & near)
-    candidates = met.groupBy("a", "b").agg(F.max(F.greatest("needed_a", "needed_b")).alias("needed"))
-
-    # The candidates' meetings on all of their products.
-    seen = visits.withColumnRenamed("reviewer_id", "a").withColumnRenamed("review_time", "at")
-    both = candidates.join(seen, "a").join(visits.withColumnRenamed("reviewer_id", "b"), ["b", "product_id"]).where(near)
-    return both.groupBy("a", "b").agg(F.count_distinct("product_id").alias("products"), F.first("needed").alias("needed")).where(
-        "products >= needed"
-    ).drop("needed")
+    able = F.expr("a.reviewer < b.reviewer and a.needed <= b.n and b.needed <= a.n")
+    met = left.join(right, ["product", "bucket"]).where(able & near)
+    first, second = F.expr("if(a.end <= b.end, a, b)"), F.expr("if(a.end <= b.end, b, a)")
+    candidates = settle(
+        met.select(first.alias("x"), second.alias("y"), "product")
+        .groupBy(F.col("x.reviewer").alias("x"), F.col("y.reviewer").alias("y"), F.col("x.needed").alias("left"), F.greatest("x.needed", "y.needed").alias("needed"))
+        .agg(F.count_distinct("product").alias("found"))
+        .where("found + left - 1 >= needed")
+    )
+
+    rest = rows.where("not searched").select(F.col("reviewer").alias("x"), "product", F.col("review_time").alias("at"))
+    seen = visits.select(F.col("reviewer").alias("y"), "product", "review_time")
+    later = candidates.join(rest, "x").join(seen, ["y", "product"]).where(near).select("x", "y", "needed", "product").distinct()
+    counted = candidates.select("x", "y", "needed", "found").unionByName(later.select("x", "y", "needed", F.lit(1).alias("found")))
+    links = counted.groupBy("x", "y", "needed").agg(F.sum("found").alias("products")).where("products >= needed")
+    names = [reviewers.select(F.col("reviewer").alias(c), F.col("reviewer_id").alias(f"{c}_id")) for c in ("x", "y")]
+    return links.join(names[0], "x").join(names[1], "y").select(F.least("x_id", "y_id").alias("a"), F.greatest("x_id", "y_id").alias("b"), "products")
 
 
 def reviewer_rings(spark: SparkSession, sf_dir: str) -> DataFrame:
