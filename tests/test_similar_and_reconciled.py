@@ -108,6 +108,16 @@ def test_busy_reviewers_cost_less_than_the_error(spark):
     check_related(related_products.related_products(rows).collect(), reviewed)
 
 
+def test_pairs_of_products_are_shuffled_once_as_numbers(spark):
+    # Made-up reviewers with overlapping products.
+    reviewed = {f"r{i}": {f"p{i * j % 31}" for j in range(1, 9)} for i in range(1, 60)}
+    rows = spark.createDataFrame([(r, p) for r, products in reviewed.items() for p in products], "reviewer_id string, product_id string")
+    found = related_products.related_products(rows, block=3)
+    check_related(found.collect(), reviewed)
+    plan = found._jdf.queryExecution().toString()
+    assert re.search(r"hashpartitioning\(a#\d+L, b#\d+L", plan) and re.search(r"\(a#\d+L < b#\d+L\)", plan)
+
+
 def plain_name(text):
     strip = lambda t: t.strip("".join(map(chr, range(33))))
     text = strip(text or "")
