@@ -7,8 +7,6 @@ weighted by IDF; fitting and scoring run on the executors.  Reviews whose
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
@@ -26,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from critica.functions.text import DIGITS_PATTERN, is_blank, star_rating
+from critica.operators.best_matches import best_matches
 from critica.operators.iterate import settle
 from critica.operators.latest import current_reviews
 from critica.operators.ranking import top_k_per_group
@@ -175,16 +174,12 @@ def topic_terms(scored: DataFrame, k: int = 5) -> DataFrame:
     return best.groupBy("topic").agg(F.transform(ranked, lambda r: r["term"]).alias("topic_terms"))
 
 
-def _best_predicted(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
-    """``user``, ``item`` and ``predicted``: of all rated products, enough to hold each user's ``k`` best unreviewed ones.
-
-    A user of n reviewed products needs their n + ``k`` best.  Users are scored in groups
-    whose n lies between the same powers of two, so the rows kept grow with the reviews.
-    """
-    grouped = users.withColumn("size", F.length(F.bin("reviewed")))
-    sizes = [r["size"] for r in grouped.select("size").distinct().orderBy("size").collect()]  # at most 64
-    found = [model.recommendForUserSubset(grouped.where(F.col("size") == n), k + (1 << n) - 1) for n in sizes]
-    return reduce(DataFrame.union, found).select("user", F.inline("recommendations")).toDF("user", "item", "predicted")
+def _best_predicted(model: ALSModel, matrix: DataFrame, k: int) -> DataFrame:
+    """``user``, ``item`` and ``predicted``: of all rated products, some that hold each user's ``k`` best unreviewed ones."""
+    reviewed = matrix.groupBy("user").agg(F.collect_list("item").alias("skip"))
+    users = model.userFactors.join(reviewed, F.col("id") == F.col("user")).select(F.col("id").alias("row"), F.col("features").alias("factors"), "skip")
+    items = model.itemFactors.toDF("column", "factors")
+    return best_matches(users, items, k).toDF("user", "item", "predicted")
 
 
 def _most_popular(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
@@ -222,15 +217,15 @@ def recommend(reviews: DataFrame, k: int = 10) -> DataFrame:
 
     raters, rated_items = users.where("ratings > 0"), items.where("ratings > 0").count()
     offered = _most_popular(users.where("ratings = 0"), items, k)
+    predicted = None
     if rated_items:
         als = ALS(userCol="user", itemCol="item", ratingCol="stars", rank=16, maxIter=10, regParam=0.1, seed=11)
         model = als.fit(matrix.where(F.col("stars").isNotNull()))
         short = raters.where(F.col("reviewed") + k > rated_items)
-        offered = (
-            offered.union(_best_predicted(model, raters, k)).union(_most_popular(short, items.where("ratings = 0"), k))
-        )
+        offered = offered.union(_most_popular(short, items.where("ratings = 0"), k))
+        predicted = _best_predicted(model, matrix, k)
     unseen = offered.join(matrix.select("user", "item"), ["user", "item"], "left_anti")
-    scored = unseen.withColumn("predicted", F.col("predicted").cast("double"))
+    scored = (unseen.union(predicted) if predicted else unseen).withColumn("predicted", F.col("predicted").cast("double"))
     best = top_k_per_group(scored, ["user"], [F.col("predicted").desc_nulls_last(), F.col("item")], k)
     return best.join(users, "user").join(items, "item").select(
         "reviewer_id", "rank", "product_id", F.col("predicted").alias("predicted_stars")
